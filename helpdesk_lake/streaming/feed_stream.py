@@ -42,13 +42,14 @@ class FeedStreamSync:
         })
 
 
-def stream_feed(spark: SparkSession, store: TableStore, feed_glob: str, base_path: str,
-                max_files: int | None = None) -> None:
-    schema = spark.read.parquet(feed_glob).schema
-    reader = spark.readStream.schema(schema)
+def stream_feed(spark: SparkSession, store: TableStore, folder: str, file_glob: str,
+                base_path: str, max_files: int | None = None) -> None:
+    """Stream the files of `folder` matching `file_glob`, oldest first."""
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    source = reader.parquet(feed_glob)
+    source = reader.parquet(folder)
     handler = FeedStreamSync(store, schema, base_path)
     run_stream(spark, source, handler, f"{store.root}/_stream_checkpoint/feed")
 
