@@ -26,15 +26,19 @@ def coerce_integer(c: Column) -> Column:
     `12`, ` 12 `, `12.0` and `1e2` give 12, 12, 12 and 100; `abc`, empty text
     and `12.5` give NULL, as does any value outside the 64-bit range.
     """
-    s = strip_space(c.cast("string"))
+    text = c.cast("string")
+    # Fast path: plain integer text (the cast trims blanks itself).
+    direct = text.try_cast("bigint")
+    s = strip_space(text)
     plain = s.try_cast("decimal(38,0)").try_cast("bigint")
     scaled = s.try_cast("decimal(38,18)")
     exponent = F.when(scaled == F.floor(scaled), scaled.try_cast("bigint"))
-    return (
+    slow = (
         F.when(s.rlike(_WHOLE_PLAIN), plain)
         .when(s.rlike(_WITH_EXPONENT), exponent)
         .otherwise(F.lit(None).cast("bigint"))
     )
+    return F.coalesce(direct, F.when(text.isNotNull(), slow))
 
 
 def fits_int32(c: Column) -> Column:

@@ -10,37 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from helpdesk_lake.functions.numbers import strip_space
 
 # date, optional [T or space] HH:MM[:SS[.fraction]], optional Z or +HH:MM / -HH:MM
 _ISO = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
+# The same layout with the written clock time captured in three groups.
+_ISO_CLOCK = (
+    r"^(\d{4}-\d{2}-\d{2})"
+    r"(?:([T ]\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
+)
+_BLANKS = " \t\r\n"
 
 
 def parse_clock_time(c: Column) -> Column:
     """Parse ISO 8601 text to TIMESTAMP_NTZ, whole seconds, zone dropped.
 
-    Impossible dates, other layouts, `n/a`, empty text and NULL give NULL.
+    One anchored replacement rewrites a matching text to `#` plus its date
+    and clock time (fraction and zone dropped); the `#` marks a match, and
+    the rest is cast directly, which keeps the written clock time. Impossible
+    dates (Feb 30), other layouts, `n/a`, empty text and NULL give NULL.
     """
-    s = strip_space(c.cast("string"))
-    date = F.regexp_extract(s, _ISO, 1)
-    hour = F.regexp_extract(s, _ISO, 2)
-    minute = F.regexp_extract(s, _ISO, 3)
-    second = F.regexp_extract(s, _ISO, 4)
-    clock = F.concat(
-        date, F.lit(" "),
-        F.when(hour == "", F.lit("00")).otherwise(hour), F.lit(":"),
-        F.when(minute == "", F.lit("00")).otherwise(minute), F.lit(":"),
-        F.when(second == "", F.lit("00")).otherwise(second),
-    )
-    return F.when(s.rlike(_ISO), clock.try_cast("timestamp_ntz"))
+    s = F.btrim(c.cast("string"), F.lit(_BLANKS))
+    marked = F.regexp_replace(s, _ISO_CLOCK, "#$1$2$3")
+    return F.when(marked.startswith("#"), marked.substr(F.lit(2), F.lit(64)).try_cast("timestamp_ntz"))
 
 
 def utc_offset_minutes(c: Column) -> Column:
     """Written UTC offset in minutes east of UTC; NULL without a zone or on bad text."""
-    s = strip_space(c.cast("string"))
+    s = F.btrim(c.cast("string"), F.lit(_BLANKS))
     zone = F.regexp_extract(s, _ISO, 5)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     minutes = (

@@ -33,15 +33,24 @@ def column_updates(batch: DataFrame, key: str, order: list[str], columns: list[s
     """Per key and column, `struct(v)` of the last row writing it (NULL: not written).
 
     `writes[c]` tells whether a row writes column `c`; absent means always.
+    Columns written under the same condition share one `max_by`, so a batch
+    where every row writes every column needs a single aggregate.
     """
     writes = writes or {}
     ordering = F.struct(*order)
-    aggs = []
+    groups: dict[str, tuple[Column | None, list[str]]] = {}
     for c in columns:
         written = writes.get(c)
+        label = "always" if written is None else str(written)
+        groups.setdefault(label, (written, []))[1].append(c)
+    aggs, outputs = [], []
+    for i, (written, cols) in enumerate(groups.values()):
         rank = ordering if written is None else F.when(written, ordering)
-        aggs.append(F.max_by(F.struct(F.col(c).alias("v")), rank).alias(c))
-    return batch.groupBy(key).agg(*aggs)
+        name = f"_g{i}"
+        aggs.append(F.max_by(F.struct(*cols), rank).alias(name))
+        for c in cols:
+            outputs.append(F.when(F.col(name).isNotNull(), F.struct(F.col(name)[c].alias("v"))).alias(c))
+    return batch.groupBy(key).agg(*aggs).select(key, *outputs)
 
 
 def apply_updates(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from helpdesk_lake.schemas import (
     OBJECT_KEYS,
     bronze_source_key,
 )
-from helpdesk_lake.session import Inputs, ensure_checkpoint_dir, new_store
+from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources import pages as pg
 from helpdesk_lake.sources.tables import TableStore
 
@@ -85,14 +86,28 @@ class BronzeSync:
     def __init__(self, pages: DataFrame, options: SyncOptions = SyncOptions()):
         self.options = options
         self.scan = pg.PageScan(pages, options.partial)
+        self._persisted: list[DataFrame] = []
         if options.materialize:
-            ensure_checkpoint_dir(pages.sparkSession)
-            self.scan.classified = self.scan.classified.drop("body").checkpoint()
+            # Parsed once, reused by the paging decisions and the records.
+            self.scan.classified = self._keep(self.scan.classified.drop("body"))
             self.scan.refresh()
         self.flat = page_records_flat(self.scan.records())
         self.staged = stage_columns(
             self.flat, keep=["fetch_id", "sync_id", "page", "pos", "run_complete", "_keys", "_unknown"]
         )
+        if options.materialize:
+            self.staged = self._keep(self.staged)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the data kept for reuse within one job."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted = []
 
     def staged_rows(self) -> DataFrame:
         """One typed staging row per scanned record (fetch copies removed)."""
@@ -147,20 +162,35 @@ class BronzeSync:
             "complete", "pages_read", "records",
         )
 
+    def outcomes_with_columns(self) -> DataFrame:
+        """Outcomes plus, per run, the top-level keys its records carry."""
+        return self.outcomes().join(self.run_columns(), "sync_id", "left")
+
     def batch(self, loaded: DataFrame) -> DataFrame:
-        """Staged records of the loaded runs with the columns each run writes."""
-        runs = self.run_columns().join(loaded.select("sync_id"), "sync_id")
-        return self.staged.join(runs, "sync_id")
+        """Staged records of the loaded runs with the columns each run writes.
+
+        `loaded` holds `sync_id` and, optionally, the run's keys `_run_keys`
+        (one row per run, so it is small and joined by broadcast).
+        """
+        runs = loaded if "_run_keys" in loaded.columns else loaded.select("sync_id").join(
+            self.run_columns(), "sync_id"
+        )
+        return self.staged.join(F.broadcast(runs.select("sync_id", "_run_keys")), "sync_id")
+
+    def apply(self, target: DataFrame, loaded: DataFrame | None = None,
+              carried_by_all: set[str] | frozenset = frozenset()) -> DataFrame:
+        """The bronze table after applying every loaded run, in bronze order and types.
 
-    def apply(self, target: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
-        """The bronze table after applying every loaded run, in bronze order and types."""
+        `carried_by_all` names source keys every loaded run carries; their
+        columns are written by every row, which saves per-column conditions.
+        """
         if loaded is None:
             loaded = self.outcomes().where(F.col("outcome") == LOADED)
         batch = self.batch(loaded)
         writes = {}
         for name in BRONZE_VALUE_COLUMNS:
             source = bronze_source_key(name)
-            if source is not None:
+            if source is not None and source not in carried_by_all:
                 writes[name] = F.array_contains(F.col("_run_keys"), source)
         return merge.upsert(target, batch, BRONZE_KEY, RUN_ORDER, writes, BRONZE_VALUE_COLUMNS)
 
@@ -231,22 +261,31 @@ def sync_pages(store: TableStore, pages: DataFrame, options: SyncOptions = SyncO
     current = store.current(table)
     already = set(current.info.get("applied_runs", [])) if current else set()
     sync = BronzeSync(pages, options)
-    if stop_at == "scan":
-        raise SyncStopped("stopped while reading pages")
-    outcomes = sync.outcomes()
-    report.outcomes = [r.asDict() for r in outcomes.orderBy("sync_id").collect()]
-    loaded = [r["sync_id"] for r in report.outcomes if r["outcome"] == LOADED]
-    pending = [s for s in loaded if s not in already]
-    report.version = current.number if current else None
-    report.applied_runs = sorted(already)
-    if not pending:
-        return report
-    target = store.read(table)
-    loaded_df = outcomes.where(F.col("sync_id").isin(loaded)).select("sync_id")
-    merged = narrow_to_bronze(sync.apply(target, loaded_df))
-    if stop_at == "typing":
-        raise SyncStopped("stopped while typing records")
-    path = store.stage(table, merged)
+    try:
+        if stop_at == "scan":
+            raise SyncStopped("stopped while reading pages")
+        # One row per run: small, collected for the report and the run choice.
+        rows = sync.outcomes_with_columns().orderBy("sync_id").collect()
+        report.outcomes = [{k: v for k, v in r.asDict().items() if k != "_run_keys"} for r in rows]
+        loaded = [r["sync_id"] for r in rows if r["outcome"] == LOADED]
+        pending = [s for s in loaded if s not in already]
+        report.version = current.number if current else None
+        report.applied_runs = sorted(already)
+        if not pending:
+            return report
+        target = store.read(table)
+        loaded_df = store.spark.createDataFrame(
+            [(r["sync_id"], r["_run_keys"]) for r in rows if r["outcome"] == LOADED],
+            "sync_id bigint, _run_keys array<string>",
+        )
+        key_sets = [set(r["_run_keys"] or []) for r in rows if r["outcome"] == LOADED]
+        carried = set.intersection(*key_sets) if key_sets else set()
+        merged = narrow_to_bronze(sync.apply(target, loaded_df, carried))
+        if stop_at == "typing":
+            raise SyncStopped("stopped while typing records")
+        path = store.stage(table, merged)
+    finally:
+        sync.release()
     if stop_at == "write":
         raise SyncStopped("stopped after writing, before the commit")
     applied = sorted(already | set(loaded))
