@@ -47,6 +47,11 @@ DOES_NOT_FIT = "does_not_fit"
 EMPTY_RUN = "empty"
 LOADED = "loaded"
 
+# Reference SQL (DuckDB) for the stored-table reads, by query name.
+REFERENCE_SQL: dict[str, str] = {
+    "table_scan": "SELECT * FROM bronze_tickets",
+}
+
 
 def unknown_keys(record: Column) -> Column:
     """Keys of a record the bronze table has no column for (`parent_key` when nested)."""

@@ -27,6 +27,28 @@ from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
 
 FEED_ORDER = ["sync_id", "page", "pos", "record_id"]
+
+# Reference SQL (DuckDB) for the feed queries plain SQL can state, by query name.
+REFERENCE_SQL: dict[str, str] = {
+    "tag_origin": """
+        SELECT record_id, ticket.tipo AS tipo, 'HELPDESK_API' AS tipo_origem FROM ticket_feed""",
+    "flatten_structs": """
+        SELECT record_id, sync_id, page, pos,
+               ticket.id AS id, ticket.titulo AS titulo, ticket.tipo AS tipo, ticket.situacao AS situacao,
+               ticket.avaliacaoNota AS avaliacaoNota, ticket.avaliacaoObservacao AS avaliacaoObservacao,
+               ticket.countInteracaoPublico AS countInteracaoPublico,
+               ticket.countInteracaoInterno AS countInteracaoInterno,
+               ticket.aberto AS aberto, ticket.resolvido AS resolvido, ticket.concluido AS concluido,
+               ticket.resolverPlanejado AS resolverPlanejado, ticket.resolverEstipulado AS resolverEstipulado,
+               ticket.primeiraInteracao AS primeiraInteracao, ticket.ultimaAlteracao AS ultimaAlteracao,
+               ticket.solicitante.id AS solicitante_id, ticket.solicitante.nome AS solicitante_nome,
+               ticket.responsavel.id AS responsavel_id, ticket.responsavel.nome AS responsavel_nome,
+               ticket.unidade.id AS unidade_id, ticket.unidade.nome AS unidade_nome,
+               ticket.departamento.id AS departamento_id, ticket.departamento.nome AS departamento_nome,
+               ticket.assunto.id AS assunto_id, ticket.assunto.nome AS assunto_nome,
+               ticket.apoio AS apoio, ticket.etiqueta AS etiqueta
+        FROM ticket_feed""",
+}
 _FEED_KEYS = ["record_id", "sync_id", "page", "pos"]
 
 

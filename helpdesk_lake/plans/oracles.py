@@ -8,6 +8,9 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from helpdesk_lake.plans import silver_steps
+    from helpdesk_lake.plans import bronze, feed, silver_steps
 
-    return dict(silver_steps.REFERENCE_SQL)
+    out: dict[str, str] = {}
+    for module in (silver_steps, feed, bronze):
+        out.update(module.REFERENCE_SQL)
+    return out

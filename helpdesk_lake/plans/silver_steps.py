@@ -21,7 +21,42 @@ from helpdesk_lake.session import Inputs
 
 _JSON_SPACE = " \t\r\n"
 
-REFERENCE_SQL: dict[str, str] = {}
+# Reference SQL (DuckDB) for the steps plain SQL can state, by query name.
+REFERENCE_SQL: dict[str, str] = {
+    "reference_date": """
+        SELECT id_chamado,
+               CAST(COALESCE(CAST(resolvido AS DATE), CAST(aberto AS DATE), DATE '1900-01-01') AS DATE)
+                   AS data_referencia
+        FROM bronze_tickets""",
+    "decode_status": """
+        SELECT id_chamado, situacao,
+               CASE situacao WHEN 1 THEN 'NOVO CHAMADO' WHEN 2 THEN 'CONCLUÍDO' WHEN 3 THEN 'RESOLVIDO'
+                    WHEN 4 THEN 'EM ANDAMENTO' WHEN 5 THEN 'AGUARDANDO SOLICITANTE'
+                    WHEN 6 THEN 'AGUARDANDO RESPONSÁVEL' ELSE 'SITUAÇÃO DESCONHECIDA' END AS situacao_nome
+        FROM bronze_tickets""",
+    "exclude_ids_strict": """
+        SELECT id_chamado, solicitante_id, responsavel_id FROM bronze_tickets
+        WHERE solicitante_id NOT IN (1, 41) AND responsavel_id NOT IN (1, 41)""",
+    "lookup_requester": """
+        SELECT b.id_chamado, b.solicitante_id, d.nome_oficial, d.departamento_nome
+        FROM bronze_tickets b LEFT JOIN people_directory d ON b.solicitante_id = d.id_pessoa""",
+    "lookup_assignee": """
+        SELECT b.id_chamado, b.responsavel_id, d.nome_oficial, d.departamento_nome
+        FROM bronze_tickets b LEFT JOIN people_directory d ON b.responsavel_id = d.id_pessoa""",
+    "fallback_attributes": """
+        SELECT b.id_chamado, b.solicitante_id,
+               COALESCE(r.nome_oficial, b.solicitante_nome) AS solicitante_nome,
+               COALESCE(r.departamento_nome, 'Não Informado') AS departamento_solicitante_nome,
+               b.responsavel_id,
+               COALESCE(a.nome_oficial, b.responsavel_nome) AS responsavel_nome,
+               COALESCE(a.departamento_nome, 'Não Informado') AS departamento_responsavel_nome
+        FROM bronze_tickets b
+        LEFT JOIN people_directory r ON b.solicitante_id = r.id_pessoa
+        LEFT JOIN people_directory a ON b.responsavel_id = a.id_pessoa""",
+    "directory_key_violations": """
+        SELECT id_pessoa, COUNT(*) AS rows FROM people_directory
+        GROUP BY id_pessoa HAVING id_pessoa IS NULL OR COUNT(*) > 1""",
+}
 
 
 def repair_literal_json(bronze: DataFrame) -> DataFrame:
