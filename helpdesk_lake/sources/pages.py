@@ -109,29 +109,27 @@ def run_paging(pages_meta: DataFrame) -> DataFrame:
         .where(F.col("candidate").isNotNull())
         .groupBy("sync_id").agg(F.min("candidate").alias("stop_page"))
     )
-    at_stop = pages_meta.select(
-        "sync_id", F.col("page").alias("stop_page"), F.col("page_class").alias("stop_class")
-    )
-    prefix = (
+    # Every run has a stop (a gap after its last good page at the latest), and
+    # every page before the stop is good, so one pass gives the counts and
+    # the class of the stop page.
+    per_run = (
         pages_meta.join(stops, "sync_id")
-        .where((F.col("page") < F.col("stop_page")) & (F.col("page_class") == GOOD))
         .groupBy("sync_id")
-        .agg(F.count("*").alias("pages_read"), F.sum("n_records").alias("records"))
-    )
-    runs = pages_meta.select("sync_id").distinct()
-    return (
-        runs.join(stops, "sync_id", "left")
-        .join(at_stop, ["sync_id", "stop_page"], "left")
-        .join(prefix, "sync_id", "left")
-        .select(
-            "sync_id",
-            F.col("stop_page").cast("int").alias("stop_page"),
-            F.coalesce("stop_class", F.lit(ABSENT)).alias("stop_class"),
-            (F.coalesce("stop_class", F.lit(ABSENT)) == EMPTY).alias("complete"),
-            F.coalesce("pages_read", F.lit(0)).cast("int").alias("pages_read"),
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        .agg(
+            F.first("stop_page").alias("stop_page"),
+            F.sum(F.when(F.col("page") < F.col("stop_page"), F.col("n_records"))).alias("records"),
+            F.max(F.when(F.col("page") == F.col("stop_page"), F.col("page_class"))).alias("stop_class"),
         )
     )
+    stop_class = F.coalesce("stop_class", F.lit(ABSENT))
+    return per_run.select(
+        "sync_id",
+        F.col("stop_page").cast("int").alias("stop_page"),
+        stop_class.alias("stop_class"),
+        (stop_class == EMPTY).alias("complete"),
+        F.col("stop_page").cast("int").alias("pages_read"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+    )
 
 
 def scan_fetches(pages_meta: DataFrame, paging: DataFrame, partial: bool = False) -> DataFrame:
@@ -178,12 +176,25 @@ def object_keys(record: Column, parent: str) -> Column:
     return F.map_keys(F.try_variant_get(record, f"$.{parent}", "map<string,variant>"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before costly per-row work.
+
+    A few large rows (page bodies) in one small file are read as one or two
+    partitions; a round-robin repartition then lets every core parse. Inputs
+    that already have enough partitions (any large scan) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class PageScan:
     """Paged scan over landed pages, parsed once and shared by its outputs."""
 
     def __init__(self, pages: DataFrame, partial: bool = False):
         self.partial = partial
-        self.classified = classify_fetches(pages)
+        self.classified = classify_fetches(spread(pages))
         self.refresh()
 
     def refresh(self) -> None:
