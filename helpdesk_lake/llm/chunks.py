@@ -7,7 +7,7 @@ count as repeated, and long enough runs of repeated chunks are passages to remov
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +35,47 @@ def borders(part: Slice) -> np.ndarray:
     return np.unique(np.concatenate([cuts, part.offsets]))
 
 
-def chunk_entries(docs: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
-    """Digest and place of every chunk of a batch; `known` marks those repeated within the batch."""
-    found = {name: [] for name in ("digest", "check", "doc", "start", "size")}
+def chunk_spans(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every chunk of a slice."""
+    edges = borders(part)
+    return edges[:-1], edges[1:]
+
+
+def repeated_pieces(docs: DataFrame, pieces: Callable[[Slice], tuple[np.ndarray, np.ndarray]], blocks: int) -> DataFrame:
+    """Packed spans of all pieces of text that occur earlier, where `pieces` cuts a slice into them."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = _digests(batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text"), pieces)
+            # Only one occurrence per batch meets the others of its digest; known repeats go anywhere.
+            key = np.where(entries["known"] == 1, entries["doc"], entries["digest"]).view(np.uint64)
+            yield pack((key % np.uint64(blocks)).astype(np.int64), entries)
+
+    def later(table: pa.Table) -> pa.Table:
+        digest, check, doc, start, size, known = unpack(table, "digest", "check", "doc", "start", "size", "known")
+        repeated = known == 1
+        fresh = np.flatnonzero(~repeated)
+        order = fresh[np.lexsort((start[fresh], doc[fresh], check[fresh], digest[fresh]))]
+        first = runs(digest[order], check[order])
+        lead = np.repeat(order[first], np.diff(np.append(first, len(order))))
+        repeated[order] = (doc[order] != doc[lead]) | (start[order] != start[lead])
+        return pa.Table.from_batches([by_document(doc[repeated], start[repeated], (start + size)[repeated], blocks)])
+
+    return docs.mapInArrow(deal, ENTRIES).groupBy("block").applyInArrow(later, SPANS)
+
+
+def _digests(docs: np.ndarray, texts: pa.Array, pieces) -> dict[str, np.ndarray]:
+    """Digest and place of every piece of a batch; `known` marks those repeated within the batch."""
+    found = {name: [np.zeros(0, kind)] for name, kind in
+             (("digest", np.int64), ("check", np.int32), ("doc", np.int64), ("start", np.int32), ("size", np.int32))}
     for part in slices(texts):
-        edges = borders(part)
-        starts, ends = edges[:-1], edges[1:]
+        starts, ends = pieces(part)
         row = np.searchsorted(part.offsets, starts, "right") - 1
         for name, values in (("digest", SpanHasher(part.data, 5).hashes(starts, ends).view(np.int64)),
                              ("check", SpanHasher(part.data, 6).hashes(starts, ends).astype(np.int32)),
                              ("doc", docs[part.first + row]), ("start", (starts - part.offsets[row]).astype(np.int32)),
                              ("size", (ends - starts).astype(np.int32))):
             found[name].append(values)
-    entries = {name: np.concatenate(values or [np.zeros(0, np.int64)]) for name, values in found.items()}
+    entries = {name: np.concatenate(values) for name, values in found.items()}
     order = np.lexsort((entries["start"], entries["doc"], entries["check"], entries["digest"]))
     entries = {name: values[order] for name, values in entries.items()}
     known = np.ones(len(order), np.int8)
@@ -64,25 +92,8 @@ def repeated_passages(docs: DataFrame, least: int = 120) -> DataFrame:
     """
     blocks = block_count(docs.sparkSession)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = chunk_entries(batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text"))
-            # Only one occurrence per batch meets the others of its digest; known repeats go anywhere.
-            key = np.where(entries["known"] == 1, entries["doc"], entries["digest"]).view(np.uint64)
-            yield pack((key % np.uint64(blocks)).astype(np.int64), entries)
-
-    def later(table: pa.Table) -> pa.Table:
-        digest, check, doc, start, size, known = unpack(table, "digest", "check", "doc", "start", "size", "known")
-        repeated = known == 1
-        fresh = np.flatnonzero(~repeated)
-        order = fresh[np.lexsort((start[fresh], doc[fresh], check[fresh], digest[fresh]))]
-        first = runs(digest[order], check[order])
-        lead = np.repeat(order[first], np.diff(np.append(first, len(order))))
-        repeated[order] = (doc[order] != doc[lead]) | (start[order] != start[lead])
-        return pa.Table.from_batches([by_document(doc[repeated], start[repeated], (start + size)[repeated], blocks)])
-
-    entries = docs.select("doc_id", "text").where("doc_id is not null and length(text) > 0").mapInArrow(deal, ENTRIES)
-    return merged_spans(entries.groupBy("block").applyInArrow(later, SPANS), blocks, least)
+    texts = docs.select("doc_id", "text").where("doc_id is not null and length(text) > 0")
+    return merged_spans(repeated_pieces(texts, chunk_spans, blocks), least)
 
 
 def remove_repeats(docs: DataFrame, least: int = 120) -> DataFrame:

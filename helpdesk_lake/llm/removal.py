@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpdesk_lake.llm.blocks import pack, runs, schema, unpack
 
 
-def merged_spans(rows: DataFrame, blocks: int, least: int = 0) -> DataFrame:
+def merged_spans(rows: DataFrame, least: int = 0) -> DataFrame:
     """Spans per document from packed entries `doc`, `start`, `stop`: touching ones joined, short ones left out.
 
     Returns `doc_id` and `spans`, sorted and without overlaps, for the documents that have any of
@@ -46,8 +46,11 @@ def by_document(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, blocks: in
 SPANS = schema(doc="int64", start="int32", stop="int32")
 
 
-def cut(docs: DataFrame, spans: DataFrame, tidy: Callable[[bytes], bytes] = bytes) -> DataFrame:
-    """`docs` with the spans removed from `text`; `n_chars`, if there, is counted anew for changed texts."""
+def cut(docs: DataFrame, spans: DataFrame, after: bytes | None = None) -> DataFrame:
+    """`docs` with the spans removed from `text`, each with the byte `after` if that follows it.
+
+    `n_chars`, if there, is counted anew for changed texts.
+    """
     columns = docs.columns
     at = columns.index("text")
     joined = docs.withColumnRenamed("doc_id", "_id").join(
@@ -64,8 +67,8 @@ def cut(docs: DataFrame, spans: DataFrame, tidy: Callable[[bytes], bytes] = byte
                 raw, kept, last = value.as_buffer().to_pybytes(), [], 0
                 for span in found.as_py():
                     kept.append(raw[last:span["start"]])
-                    last = span["stop"]
-                texts.append(tidy(b"".join([*kept, raw[last:]])).decode("utf-8", "ignore"))
+                    last = span["stop"] + (raw[span["stop"]:span["stop"] + 1] == after)
+                texts.append(b"".join([*kept, raw[last:]]).decode("utf-8", "ignore"))
                 if counts:
                     counts[row] = len(texts[-1])
             arrays = batch.columns[:-1]

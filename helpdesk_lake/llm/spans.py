@@ -82,12 +82,9 @@ class SpanHasher:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix(self.raw(starts, ends) + (ends - starts).astype(np.uint64))
 
-    def without_one(self, start: int, cuts: np.ndarray, ends: np.ndarray, end: int) -> np.ndarray:
-        """Hashes of the span start:end with each of its parts cuts[i]:ends[i] left out."""
-        head = self.raw(np.full(len(cuts), start), cuts)
-        tail = self.raw(ends, np.full(len(cuts), end))
-        length = (end - start - (ends - cuts)).astype(np.uint64)
-        return mix(head + self._up[cuts - start] * tail + length)
+    def joined(self, starts: np.ndarray, cuts: np.ndarray, resumes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Polynomial hashes of spans that leave out their part cuts:resumes."""
+        return self.raw(starts, cuts) + self._up[cuts - starts] * self.raw(resumes, ends)
 
 
 def _outside(*separators: int) -> np.ndarray:
