@@ -15,7 +15,12 @@ _TYPES = {"int64": "bigint", "int32": "int", "int8": "tinyint", "uint8": "tinyin
 
 def block_count(spark: SparkSession) -> int:
     """Blocks to deal keys into: a few for each shuffle partition, so that tasks even out."""
-    return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 3 * partition_count(spark)
+
+
+def partition_count(spark: SparkSession) -> int:
+    """Blocks for what such tasks pass on, which is little for each of them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def schema(**columns: str) -> str:

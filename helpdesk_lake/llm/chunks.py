@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpdesk_lake.llm.blocks import block_count, pack, runs, schema, unpack
+from helpdesk_lake.llm.blocks import block_count, pack, partition_count, runs, schema, unpack
 from helpdesk_lake.llm.removal import SPANS, by_document, cut, merged_spans
 from helpdesk_lake.llm.spans import Slice, SpanHasher, byte_codes, slices
 from helpdesk_lake.session import Inputs
@@ -43,6 +43,8 @@ def chunk_spans(part: Slice) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_pieces(docs: DataFrame, pieces: Callable[[Slice], tuple[np.ndarray, np.ndarray]], blocks: int) -> DataFrame:
     """Packed spans of all pieces of text that occur earlier, where `pieces` cuts a slice into them."""
+    meets = partition_count(docs.sparkSession)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = _digests(batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("text"), pieces)
@@ -58,7 +60,7 @@ def repeated_pieces(docs: DataFrame, pieces: Callable[[Slice], tuple[np.ndarray,
         first = runs(digest[order], check[order])
         lead = np.repeat(order[first], np.diff(np.append(first, len(order))))
         repeated[order] = (doc[order] != doc[lead]) | (start[order] != start[lead])
-        return pa.Table.from_batches([by_document(doc[repeated], start[repeated], (start + size)[repeated], blocks)])
+        return pa.Table.from_batches([by_document(doc[repeated], start[repeated], (start + size)[repeated], meets)])
 
     return docs.mapInArrow(deal, ENTRIES).groupBy("block").applyInArrow(later, SPANS)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helpdesk_lake.llm.blocks import block_count, pack, runs, schema, unpack
+from helpdesk_lake.llm.blocks import block_count, pack, partition_count, runs, schema, unpack
 from helpdesk_lake.llm.chunks import repeated_pieces
 from helpdesk_lake.llm.removal import SPANS, by_document, cut, merged_spans
 from helpdesk_lake.llm.spans import Slice, SpanHasher, mix, slices
@@ -25,7 +25,7 @@ from helpdesk_lake.session import Inputs
 FILTER_BITS = 1 << 26
 QUARTERS = 4
 SHARED = schema(key="int64", line="int64")
-VARIANTS = schema(variant="int64", place="int32", doc="int64", start="int32", size="int32")
+VARIANTS = schema(variant="int64", place="int32", char="int32", doc="int64", start="int32", size="int32")
 NEWLINE = 10
 
 
@@ -64,7 +64,7 @@ def _candidates(docs: DataFrame, least: int, blocks: int) -> np.ndarray:
     """Filter over the hashes of all lines that agree with a different line outside one quarter."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text"), 8 << 20):
+            for part in slices(batch.column("text"), 4 << 20):
                 lines, hasher = Lines(part, least), SpanHasher(part.data)
                 line = hasher.hashes(*lines.spans())
                 _, once = np.unique(line, return_index=True)
@@ -94,6 +94,7 @@ def _candidates(docs: DataFrame, least: int, blocks: int) -> np.ndarray:
 
 def near_lines(docs: DataFrame, least: int, blocks: int) -> DataFrame:
     """Packed spans of lines that lie within one edit of a line further up."""
+    meets = partition_count(docs.sparkSession)
     wanted = docs.sparkSession.sparkContext.broadcast(_candidates(docs, least, blocks))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,22 +110,30 @@ def near_lines(docs: DataFrame, least: int, blocks: int) -> DataFrame:
                         yield _variants(lines, hasher, few, ids[part.first + row], lines.starts - part.offsets[row], blocks)
 
     def earlier(table: pa.Table) -> pa.Table:
-        variant, place, doc, start, size = unpack(table, "variant", "place", "doc", "start", "size")
+        variant, place, char, doc, start, size = unpack(table, "variant", "place", "char", "doc", "start", "size")
         order = np.lexsort((start, doc))
         rank = np.empty(len(order), np.int64)  # equal places share a rank
         fresh = np.zeros(len(order), np.int64)
         fresh[runs(doc[order], start[order])] = 1
         rank[order] = np.cumsum(fresh)
         by = np.lexsort((rank, place, variant))
-        variant, place, rank, doc, start, size = (a[by] for a in (variant, place, rank, doc, start, size))
-        same_place, same = runs(variant, place), runs(variant)
-        least_at_place = np.repeat(rank[same_place], np.diff(np.append(same_place, len(rank))))
-        counts = np.diff(np.append(same, len(rank)))
-        whole = place[same] == -1  # the undeleted line sorts first
-        least_whole = np.repeat(np.where(whole, rank[same] if len(same) else rank, np.iinfo(np.int64).max), counts)
-        least_any = np.repeat(np.minimum.reduceat(rank, same) if len(same) else rank, counts)
-        late = np.where(place == -1, least_any < rank, np.minimum(least_at_place, least_whole) < rank)
-        return pa.Table.from_batches([by_document(doc[late], start[late], (start + size)[late], blocks)])
+        variant, place, char, rank, doc, start, size = (a[by] for a in (variant, place, char, rank, doc, start, size))
+        never = np.iinfo(np.int64).max
+
+        def least(which: np.ndarray, groups: np.ndarray) -> np.ndarray:
+            """Smallest rank of the entries `which` in each entry's group."""
+            found = np.minimum.reduceat(np.where(which, rank, never), groups)
+            return np.repeat(found, np.diff(np.append(groups, len(rank))))
+
+        if not len(rank):
+            return pa.Table.from_batches([by_document(doc, start, start, meets)])
+        at_place, same = runs(variant, place), runs(variant)
+        lead = np.repeat(char[at_place], np.diff(np.append(at_place, len(rank))))
+        # Entries that agree in the deleted character too are the same line, which is no near line.
+        changed = np.where(char == lead, least(char != lead, at_place), least(char == lead, at_place))
+        late = np.where(place == -1, least(place >= 0, same), np.minimum(changed, least(place == -1, same))) < rank
+        found = np.unique(np.stack([doc[late], start[late], start[late] + size[late]], axis=1), axis=0)
+        return pa.Table.from_batches([by_document(*found.T, meets)])
 
     return docs.mapInArrow(deal, VARIANTS).groupBy("block").applyInArrow(earlier, SPANS)
 
@@ -140,7 +149,8 @@ def _variants(lines: Lines, hasher: SpanHasher, few: np.ndarray, doc: np.ndarray
         lines.first[line] + np.maximum(place, 0) + 1, len(lines.chars) - 1)])
     variant = mix(hasher.joined(lines.starts[line], head, tail, lines.ends[line]))
     return pack((variant % np.uint64(blocks)).astype(np.int64), {
-        "variant": variant.view(np.int64), "place": place.astype(np.int32), "doc": doc[line],
+        "variant": variant.view(np.int64), "place": place.astype(np.int32),
+        "char": hasher.hashes(head, tail).astype(np.int32), "doc": doc[line],
         "start": start[line].astype(np.int32), "size": (lines.ends - lines.starts)[line].astype(np.int32)})
 
 
