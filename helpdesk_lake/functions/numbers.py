@@ -11,8 +11,8 @@ INT32_MAX = 2**31 - 1
 _EDGE_SPACE = r"^\s+|\s+$"
 # A decimal numeral without exponent whose fraction, if any, is all zeros.
 _WHOLE_PLAIN = r"^[+-]?(\d+\.?0*|\.0+)$"
-# A decimal numeral with an exponent; wholeness is checked on its value.
-_WITH_EXPONENT = r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+$"
+# A decimal numeral with an exponent and a fraction that the checked decimal type holds.
+_WITH_EXPONENT = r"^[+-]?(\d+(\.\d{0,18}0*)?|\.\d{1,18}0*)[eE][+-]?\d+$"
 
 
 def strip_space(c: Column) -> Column:
@@ -31,8 +31,9 @@ def coerce_integer(c: Column) -> Column:
     direct = text.try_cast("bigint")
     s = strip_space(text)
     plain = s.try_cast("decimal(38,0)").try_cast("bigint")
+    # The decimal rounds tiny fractions away; the double keeps them.
     scaled = s.try_cast("decimal(38,18)")
-    exponent = F.when(scaled == F.floor(scaled), scaled.try_cast("bigint"))
+    exponent = F.when((scaled == F.floor(scaled)) & (scaled.cast("double") == s.try_cast("double")), scaled.try_cast("bigint"))
     slow = (
         F.when(s.rlike(_WHOLE_PLAIN), plain)
         .when(s.rlike(_WITH_EXPONENT), exponent)

@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from helpdesk_lake.functions.literals import python_literal_to_json
 from helpdesk_lake.operators import merge
 from helpdesk_lake.operators.conform import bronze_misfits, has_bronze_misfit, narrow_to_bronze
 from helpdesk_lake.operators.staging import normalize_record, stage_columns
@@ -83,6 +84,7 @@ class SyncOptions:
     partial: bool = False
     drop_unknown: bool = False
     materialize: bool = False
+    count_changes: bool = False
 
 
 class BronzeSync:
@@ -206,7 +208,7 @@ class BronzeSync:
         writes, with the state before the run: the latest earlier run writing
         that column, else the stored row.
         """
-        batch = self.batch(loaded)
+        batch, target = _plain_lists(self.batch(loaded)), _plain_lists(target)
         per_run = batch.groupBy(BRONZE_KEY, "sync_id").agg(
             F.max_by(F.struct(*BRONZE_VALUE_COLUMNS), F.struct("page", "pos")).alias("w"),
             F.first("_run_keys").alias("_run_keys"),
@@ -222,7 +224,8 @@ class BronzeSync:
             written = F.lit(True) if source is None else F.array_contains(F.col("_run_keys"), source)
             earlier = F.last(F.when(written, F.struct(F.col(f"w.{name}").alias("v"))), ignorenulls=True).over(w)
             before = F.when(earlier.isNotNull(), earlier["v"]).otherwise(F.col(f"_old.{name}"))
-            differs.append(written & ~F.col(f"w.{name}").cast(BRONZE_SCHEMA[name].dataType).eqNullSafe(before))
+            after = F.col(f"w.{name}").cast(BRONZE_SCHEMA[name].dataType)
+            differs.append(written & ~after.eqNullSafe(before))
         changed = differs[0]
         for d in differs[1:]:
             changed = changed | d
@@ -235,14 +238,24 @@ class BronzeSync:
             F.count(F.when(F.col("action") == merge.INSERT, 1)).cast("bigint").alias("inserted"),
             F.count(F.when(F.col("action") == merge.UPDATE, 1)).cast("bigint").alias("updated"),
             F.count(F.when(F.col("action") == merge.UNCHANGED, 1)).cast("bigint").alias("unchanged"),
-        )
+        ).withColumn("affected", F.col("inserted") + 2 * F.col("updated"))
+
+
+def _plain_lists(frame: DataFrame) -> DataFrame:
+    """The frame with readable list texts in one notation, so that quoting and spacing don't count as changes."""
+    return frame.withColumns({name: F.coalesce(F.to_json(F.try_parse_json(python_literal_to_json(F.col(name)))), F.col(name))
+                              for name in ("apoio", "etiqueta")})
 
 
 @dataclass
 class SyncReport:
-    """What a sync did: run outcomes, the version written, and whether it changed the table."""
+    """What a sync did: outcome and change counts of each run, and the version it wrote, if any.
+
+    The outcomes and counts are also stored with the version.
+    """
 
     outcomes: list[dict] = field(default_factory=list)
+    changes: list[dict] = field(default_factory=list)
     changed: bool = False
     created: bool = False
     version: int | None = None
@@ -253,27 +266,37 @@ class SyncStopped(RuntimeError):
     """Raised when a sync is stopped on purpose at a named stage."""
 
 
+def fetch_marks(pages: DataFrame) -> DataFrame:
+    """Per run, a mark of its set of landed fetches; it changes when another fetch of the run lands."""
+    return (pages.select("sync_id", "fetch_id").distinct().groupBy("sync_id")
+            .agg(F.expr("bit_xor(xxhash64(fetch_id))").alias("mark")))
+
+
 def sync_pages(store: TableStore, pages: DataFrame, options: SyncOptions = SyncOptions(),
                table: str = BRONZE_TABLE, stop_at: str | None = None) -> SyncReport:
     """Fold landed page runs into the stored bronze table.
 
     The new table is written whole as a new snapshot and committed only after
     it is complete, so a failure or a stop at any stage leaves the previous
-    version readable. Runs already applied by a committed version are not
-    applied again: a completed rerun changes nothing.
+    version readable. A run counts as applied with the fetches that had landed
+    for it: a rerun over the same pages changes nothing, while a page that
+    lands later or is fetched anew has all loaded runs folded again, in run
+    order, so values from later runs stay.
     """
     report = SyncReport(created=store.ensure(table, BRONZE_SCHEMA))
     current = store.current(table)
+    applied_marks = current.info.get("fetch_marks", {}) if current else {}
     already = set(current.info.get("applied_runs", [])) if current else set()
     sync = BronzeSync(pages, options)
     try:
         if stop_at == "scan":
             raise SyncStopped("stopped while reading pages")
         # One row per run: small, collected for the report and the run choice.
-        rows = sync.outcomes_with_columns().orderBy("sync_id").collect()
-        report.outcomes = [{k: v for k, v in r.asDict().items() if k != "_run_keys"} for r in rows]
+        rows = sync.outcomes_with_columns().join(fetch_marks(pages), "sync_id").orderBy("sync_id").collect()
+        report.outcomes = [{k: v for k, v in r.asDict().items() if k not in ("_run_keys", "mark")} for r in rows]
         loaded = [r["sync_id"] for r in rows if r["outcome"] == LOADED]
-        pending = [s for s in loaded if s not in already]
+        marks = {str(r["sync_id"]): r["mark"] for r in rows if r["outcome"] == LOADED}
+        pending = [s for s in loaded if marks[str(s)] != applied_marks.get(str(s))]
         report.version = current.number if current else None
         report.applied_runs = sorted(already)
         if not pending:
@@ -286,6 +309,8 @@ def sync_pages(store: TableStore, pages: DataFrame, options: SyncOptions = SyncO
         key_sets = [set(r["_run_keys"] or []) for r in rows if r["outcome"] == LOADED]
         carried = set.intersection(*key_sets) if key_sets else set()
         merged = narrow_to_bronze(sync.apply(target, loaded_df, carried))
+        if options.count_changes:
+            report.changes = [r.asDict() for r in sync.run_changes(target, loaded_df).orderBy("sync_id").collect()]
         if stop_at == "typing":
             raise SyncStopped("stopped while typing records")
         path = store.stage(table, merged)
@@ -294,7 +319,9 @@ def sync_pages(store: TableStore, pages: DataFrame, options: SyncOptions = SyncO
     if stop_at == "write":
         raise SyncStopped("stopped after writing, before the commit")
     applied = sorted(already | set(loaded))
-    version = store.commit(table, path, {"applied_runs": applied})
+    version = store.commit(table, path, {
+        "applied_runs": applied, "fetch_marks": {**applied_marks, **marks},
+        "report": {"outcomes": report.outcomes, "changes": report.changes}})
     report.changed, report.version, report.applied_runs = True, version.number, applied
     return report
 
@@ -311,7 +338,7 @@ def _store_with_bronze(spark: SparkSession, folder: str, label: str) -> tuple[In
 def bronze_sync_query(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed run to bronze; return the stored table."""
     inputs, store = _store_with_bronze(spark, folder, "bronze-sync")
-    sync_pages(store, inputs.pages, SyncOptions(materialize=True))
+    sync_pages(store, inputs.pages, SyncOptions(materialize=True, count_changes=True))
     return store.read(BRONZE_TABLE)
 
 
@@ -402,6 +429,14 @@ def batch_row_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_change_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """What each loaded run changes in the bronze state left by the runs before it."""
+    inputs = Inputs(spark, folder)
+    sync = BronzeSync(inputs.pages)
+    loaded = sync.outcomes_with_columns().where(F.col("outcome") == LOADED).select("sync_id", "_run_keys")
+    return sync.run_changes(inputs.bronze, loaded)
+
+
 def unknown_fields_query(spark: SparkSession, folder: str) -> DataFrame:
     return BronzeSync(Inputs(spark, folder).pages).unknown_fields()
 
@@ -424,14 +459,14 @@ def upsert_partial_columns_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partial_run(sync: BronzeSync) -> int:
-    """The complete run carrying the fewest bronze fields (lowest id on ties)."""
+    """The complete, loadable run carrying the fewest bronze fields (lowest id on ties)."""
     sources = sorted({bronze_source_key(c) for c in BRONZE_VALUE_COLUMNS} - {None})
-    cols = sync.run_columns().join(sync.scan.paging.where("complete"), "sync_id")
+    cols = sync.run_columns().join(sync.outcomes().where(F.col("complete") & (F.col("outcome") == LOADED)), "sync_id")
     scored = cols.select(
         "sync_id",
         F.size(F.array_intersect("_run_keys", F.array(*[F.lit(s) for s in sources]))).alias("n"),
     )
     row = scored.orderBy("n", "sync_id").first()
     if row is None:
-        raise ValueError("no complete run")
+        raise ValueError("no complete run can be loaded")
     return row["sync_id"]

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from helpdesk_lake.plans import bronze, feed, silver_steps
+    from helpdesk_lake.plans import bronze, feed, reports, silver_steps
 
     out: dict[str, str] = {}
-    for module in (silver_steps, feed, bronze):
+    for module in (silver_steps, feed, bronze, reports):
         out.update(module.REFERENCE_SQL)
     return out

@@ -4,9 +4,9 @@ Pages arrive in landing order, which is not run order: a few pages land
 days after pages of later runs. Each micro-batch is landed idempotently
 (a replayed batch overwrites its own folder); then every run whose paging is
 complete given all pages landed so far, and that passes validation, is
-applied. Because the fold of runs into bronze depends only on the set of
-loaded runs (the last run writing a column wins), bronze is re-derived from
-its base version and all loaded runs whenever that set changes, and
+applied. Because the fold of runs into bronze depends only on the loaded runs
+and their fetches (the last run writing a column wins), bronze is re-derived
+from its base version and all loaded runs whenever either changes, and
 committed as a new version. The result after the last page equals the batch
 sync, however the input was split or wherever the job was restarted.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.operators.conform import narrow_to_bronze
-from helpdesk_lake.plans.bronze import BRONZE_TABLE, LOADED, BronzeSync, SyncOptions
+from helpdesk_lake.plans.bronze import BRONZE_TABLE, LOADED, BronzeSync, SyncOptions, fetch_marks
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
 from helpdesk_lake.streaming.landing import LandedBatches, run_stream
@@ -35,16 +35,15 @@ class PageStreamSync:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.land(batch, batch_id)
         sync = BronzeSync(self.landed.read(), SyncOptions())
-        outcomes = sync.outcomes()
-        loaded = sorted(r["sync_id"] for r in outcomes.where(F.col("outcome") == LOADED).collect())
+        runs = sync.outcomes().where(F.col("outcome") == LOADED).select("sync_id")
+        marks = {str(r["sync_id"]): r["mark"] for r in runs.join(fetch_marks(self.landed.read()), "sync_id").collect()}
         current = self.store.current(BRONZE_TABLE)
-        if current is not None and current.info.get("applied_runs") == loaded:
+        if current is not None and current.info.get("fetch_marks", {}) == marks:
             return
         base = self.store.spark.read.parquet(self.base_path)
-        runs = outcomes.where(F.col("sync_id").isin(loaded)).select("sync_id")
         merged = narrow_to_bronze(sync.apply(base, runs))
         self.store.replace(BRONZE_TABLE, merged, {
-            "applied_runs": loaded, "base": self.base_path, "batch_id": batch_id,
+            "applied_runs": sorted(map(int, marks)), "fetch_marks": marks, "base": self.base_path, "batch_id": batch_id,
         })
 
 

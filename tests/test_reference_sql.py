@@ -3,7 +3,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from helpdesk_lake.plans import bronze, feed, silver_steps
+from helpdesk_lake.plans import bronze, feed, reports, silver_steps
 from helpdesk_lake.plans.oracles import oracle_queries
 
 QUERIES = {
@@ -17,6 +17,7 @@ QUERIES = {
     "tag_origin": feed.tag_origin_query,
     "flatten_structs": feed.flatten_structs_query,
     "table_scan": bronze.table_scan_query,
+    "service_levels": reports.service_levels_query,
 }
 TABLES = ["bronze_tickets", "people_directory", "ticket_feed", "ticket_pages"]
 
