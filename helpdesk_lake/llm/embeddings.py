@@ -22,6 +22,8 @@ from helpdesk_lake.session import Inputs, ensure_checkpoint_dir
 SHARD, BLOCK, LINKS, NEAREST = 8192, 2048, 24, 64
 #: Share of a level's vectors that the next level keeps, and size below which there is none.
 THINNING, SMALLEST = 16, 64
+#: Queries that walk side by side, which bounds the memory of a step.
+TOGETHER = 128
 #: Beam at first, share of sampled queries, and recall that the sample must reach.
 BEAM, AUDITED, RECALL = 32, 50, 0.98
 
@@ -118,7 +120,10 @@ def search(levels: list[tuple[np.ndarray, np.ndarray]], vectors: np.ndarray, que
     beam = BEAM
     while beam < len(vectors) and len(walk(levels, vectors, queries[sample], least, beam)[0]) < RECALL * there:
         beam *= 2
-    return walk(levels, vectors, queries, least, min(beam, len(vectors)))
+    found = [walk(levels, vectors, queries[low:low + TOGETHER], least, min(beam, len(vectors)))
+             for low in range(0, len(queries), TOGETHER)]
+    return (np.concatenate([query + TOGETHER * k for k, (query, _) in enumerate(found)]),
+            np.concatenate([node for _, node in found]))
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
