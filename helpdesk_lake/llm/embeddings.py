@@ -25,7 +25,7 @@ THINNING, SMALLEST = 16, 64
 #: Queries that walk side by side, which bounds the memory of a step.
 TOGETHER = 128
 #: Beam at first, share of sampled queries, and recall that the sample must reach.
-BEAM, AUDITED, RECALL = 32, 50, 0.98
+BEAM, AUDITED, RECALL = 8, 50, 0.98
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
