@@ -1,8 +1,10 @@
 """Remove passages that repeat across documents, found by content-defined chunking.
 
-A gear rolling hash sets chunk borders by the bytes just before them, so text that was inserted
-earlier moves no border. Chunks with equal digests are the same text; all but the first occurrence
-count as repeated, and long enough runs of repeated chunks are passages to remove.
+A gear rolling hash sets borders by the bytes just before them, so text that was inserted earlier
+moves no border. A chunk reaches over several borders and a new one begins at each, so that a
+repeated passage is covered but for little text at its ends. Chunks with equal digests are the same
+text; all but the first occurrence count as repeated, and long enough runs of repeated chunks are
+passages to remove.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from helpdesk_lake.llm.removal import SPANS, by_document, cut, merged_spans
 from helpdesk_lake.llm.spans import Slice, SpanHasher, byte_codes, slices
 from helpdesk_lake.session import Inputs
 
-#: Bytes that decide about a border, and mean bytes of a chunk.
-REACH, MEAN_CHUNK = 16, 32
+#: Bytes that decide about a border, mean bytes between borders, and borders from a chunk's start to its end.
+REACH, MEAN_GAP, GAPS = 16, 16, 3
+#: Bytes after which a border is set anyway, as text that repeats one word may have none.
+LONGEST_GAP = 240
 ENTRIES = schema(digest="int64", check="int32", doc="int64", start="int32", size="int32", known="int8")
 
 
@@ -31,14 +35,22 @@ def borders(part: Slice) -> np.ndarray:
     while width < REACH:  # the hash over 2w bytes is that over the last w plus the shifted one before
         gear[width:] = gear[width:] + (gear[:-width] << np.uint64(width))
         width *= 2
-    cuts = np.flatnonzero((gear >> np.uint64(REACH - 1)) % np.uint64(MEAN_CHUNK) == 0) + 1
-    return np.unique(np.concatenate([cuts, part.offsets]))
+    cuts = np.flatnonzero((gear >> np.uint64(REACH - 1)) % np.uint64(MEAN_GAP) == 0) + 1
+    edges = np.unique(np.concatenate([cuts, part.offsets]))
+    more = (np.diff(edges) - 1) // LONGEST_GAP
+    step = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    return np.sort(np.concatenate([edges, np.repeat(edges[:-1], more) + step * LONGEST_GAP]))
 
 
 def chunk_spans(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every chunk of a slice."""
+    """Start and end of every chunk of a slice; a text with fewer borders is one chunk."""
     edges = borders(part)
-    return edges[:-1], edges[1:]
+    starts = edges[:-1]
+    row = np.searchsorted(part.offsets, starts, "right") - 1
+    ends = edges[np.minimum(np.arange(len(starts)) + GAPS, len(starts))]
+    whole = (ends <= part.offsets[row + 1]) & (np.arange(len(starts)) + GAPS <= len(starts))
+    kept = whole | (starts == part.offsets[row])
+    return starts[kept], np.minimum(ends, part.offsets[row + 1])[kept]
 
 
 def repeated_pieces(docs: DataFrame, pieces: Callable[[Slice], tuple[np.ndarray, np.ndarray]], blocks: int) -> DataFrame:
