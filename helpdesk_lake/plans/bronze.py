@@ -208,7 +208,7 @@ class BronzeSync:
         writes, with the state before the run: the latest earlier run writing
         that column, else the stored row.
         """
-        batch, target = _plain_lists(self.batch(loaded)), _plain_lists(target)
+        batch, target = plain_lists(self.batch(loaded)), plain_lists(target)
         per_run = batch.groupBy(BRONZE_KEY, "sync_id").agg(
             F.max_by(F.struct(*BRONZE_VALUE_COLUMNS), F.struct("page", "pos")).alias("w"),
             F.first("_run_keys").alias("_run_keys"),
@@ -241,7 +241,7 @@ class BronzeSync:
         ).withColumn("affected", F.col("inserted") + 2 * F.col("updated"))
 
 
-def _plain_lists(frame: DataFrame) -> DataFrame:
+def plain_lists(frame: DataFrame) -> DataFrame:
     """The frame with readable list texts in one notation, so that quoting and spacing don't count as changes."""
     return frame.withColumns({name: F.coalesce(F.to_json(F.try_parse_json(python_literal_to_json(F.col(name)))), F.col(name))
                               for name in ("apoio", "etiqueta")})

@@ -1,11 +1,12 @@
-"""Reports over the stored tickets: service levels and reconciliation with the API's listing."""
+"""Reports over tickets: service levels, workload of departments, and reconciliation with the API's listing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helpdesk_lake.plans.scans import request_filters
+from helpdesk_lake.plans.silver import silver_fact
 from helpdesk_lake.session import Inputs
 from helpdesk_lake.sources import pages as pg
 
@@ -30,6 +31,23 @@ def service_levels(tickets: DataFrame) -> DataFrame:
         F.median(seconds / 3600).alias("median_hours"))
 
 
+def department_workload(fact: DataFrame) -> DataFrame:
+    """Per month, department and role: distinct tickets of the silver fact and distinct people.
+
+    A ticket counts for its requester's, its assignee's and each supporter's department. The month
+    is that of the reference date. Repeated fact rows change nothing.
+    """
+    def part(role: str, person: str, department: str) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.col(person).alias("person"), F.col(department).alias("departamento"))
+
+    parts = F.array(part("solicitante", "solicitante_id", "departamento_solicitante_nome"),
+                    part("responsavel", "responsavel_id", "departamento_responsavel_nome"),
+                    part("apoio", "id_pessoa_apoio", "departamento_apoio_nome"))
+    rows = fact.select(F.trunc("data_referencia", "month").alias("month"), "id_chamado", F.inline(parts))
+    return (rows.where("role <> 'apoio' or person is not null").groupBy("month", "departamento", "role")
+            .agg(F.count_distinct("id_chamado").alias("tickets"), F.count_distinct("person").alias("people")))
+
+
 def reconcile(tickets: DataFrame, pages: DataFrame) -> DataFrame:
     """Ticket ids found only in the store or only in the latest complete unfiltered listing.
 
@@ -50,6 +68,11 @@ def service_levels_query(spark: SparkSession, folder: str) -> DataFrame:
     return service_levels(Inputs(spark, folder).bronze)
 
 
+def department_workload_query(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return department_workload(silver_fact(inputs.bronze, inputs.directory))
+
+
 def bronze_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return reconcile(inputs.bronze, inputs.pages)
