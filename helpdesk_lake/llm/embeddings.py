@@ -57,7 +57,19 @@ def build_level(vectors: np.ndarray) -> np.ndarray:
             rest = np.setdiff1d(np.arange(len(candidates)), chosen)
             picked = candidates[np.concatenate([np.array(chosen, np.int64), rest])[:LINKS].astype(np.int64)]
             links[low + i, :len(picked)] = picked
-    return links
+    return both_ways(links)
+
+
+def both_ways(links: np.ndarray) -> np.ndarray:
+    """Links and as many links back, so that a walk also gets into groups that only link outwards."""
+    source, rank = np.nonzero(links >= 0)
+    target = links[source, rank]
+    order = np.lexsort((rank, target))
+    source, target = source[order], target[order]
+    place = np.arange(len(target)) - np.searchsorted(target, target)
+    back, fits = np.full_like(links, -1), place < links.shape[1]
+    back[target[fits], place[fits]] = source[fits]
+    return np.concatenate([links, back], axis=1)
 
 
 def build_graph(ids: np.ndarray, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -172,7 +184,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
                 ids, copies, matrix = (batch.column(c)[row].values.to_numpy() for c in ("ids", "copies", "vectors"))
                 matrix = matrix.reshape(len(ids), -1)
                 asking, own, questions = _members(batch.column("queries")[row])
-                levels = [(np.array(m), np.array(k, np.int32).reshape(len(m), LINKS)) for m, k in zip(
+                levels = [(np.array(m), np.array(k, np.int32).reshape(len(m), -1)) for m, k in zip(
                     batch.column("graph")[row].as_py(), batch.column("links")[row].as_py(), strict=True)]
                 query, node = search(levels, unit(matrix), unit(questions), least)
                 yield _result(ids, copies, asking, query, node)
