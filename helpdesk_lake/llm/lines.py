@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from helpdesk_lake.llm.blocks import block_count, pack, partition_count, runs, schema, unpack
 from helpdesk_lake.llm.chunks import repeated_pieces
 from helpdesk_lake.llm.removal import SPANS, by_document, cut, merged_spans
-from helpdesk_lake.llm.spans import Slice, SpanHasher, mix, slices
+from helpdesk_lake.llm.spans import SPACED, Slice, SpanHasher, mix, slices
 from helpdesk_lake.session import Inputs
 
 #: Bits of the filter that tells which lines to expand (8 MB); collisions only expand more lines.
@@ -30,9 +30,9 @@ NEWLINE = 10
 
 
 class Lines:
-    """The lines of a slice with at least `least` characters, without their line ends."""
+    """The lines of a slice with at least `least` characters and any but white space, without their line ends."""
 
-    def __init__(self, part: Slice, least: int):
+    def __init__(self, part: Slice, least: int = 1):
         breaks = np.flatnonzero(part.data == NEWLINE)
         starts = np.unique(np.concatenate([breaks + 1, part.offsets]))
         ends = np.append(starts[1:], len(part.data))[:len(starts)]
@@ -40,7 +40,8 @@ class Lines:
         # Characters start at every byte that continues none; `first` and `last` index them.
         self.chars = np.append(np.flatnonzero((part.data & 0xC0) != 0x80), len(part.data))
         first, last = np.searchsorted(self.chars, starts), np.searchsorted(self.chars, ends)
-        keep = last - first >= least
+        visible = np.append(0, np.cumsum(SPACED[part.data]))
+        keep = (last - first >= least) & (visible[ends] > visible[starts])
         self.starts, self.ends, self.first, self.last = starts[keep], ends[keep], first[keep], last[keep]
 
     def spans(self) -> tuple[np.ndarray, np.ndarray]:
@@ -159,12 +160,14 @@ def repeated_lines(docs: DataFrame, least: int = 16) -> DataFrame:
 
     Needs `doc_id` (bigint) and `text`. Earlier means a smaller doc_id or further up in the same
     document, whether or not that line stays itself. Returns `doc_id` and `spans`, byte ranges
-    start:stop of such lines; documents without any have no row. Lines of fewer than `least`
-    characters recur by chance and are left alone, like rows with a null id, null or empty text.
+    start:stop of such lines; documents without any have no row. In lines of fewer than `least`
+    characters one character can make another word, so these count only if they equal an earlier
+    line. Blank lines separate paragraphs and are left alone, like rows with a null id, null or
+    empty text.
     """
     blocks = block_count(docs.sparkSession)
     texts = docs.select("doc_id", "text").where("doc_id is not null and length(text) > 0")
-    same = repeated_pieces(texts, lambda part: Lines(part, least).spans(), blocks)
+    same = repeated_pieces(texts, lambda part: Lines(part).spans(), blocks)
     return merged_spans(same.union(near_lines(texts, least, blocks)))
 
 

@@ -28,9 +28,15 @@ def test_near_lines_match_edit_distance(make_docs):
     texts = [base, base.replace("many", "mAny"), base.replace("many", "any"), base.replace("ä", "ö") + "\nshort",
              base.replace("many", "some"), "short\nshort", None, "", base]
     removed = {r["doc_id"]: r["spans"] for r in lines.repeated_lines(make_docs(*texts)).collect()}
-    assert set(removed) == {1, 2, 3, 8}
+    assert set(removed) == {1, 2, 3, 5, 8}
     kept = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(make_docs(*texts)).collect()}
-    assert set(kept) == {0, 3, 4, 5, 6, 7} and kept[3] == "short" and kept[6] is None
+    assert set(kept) == {0, 3, 4, 6, 7} and kept[3] == "short" and kept[6] is None
+
+
+def test_short_lines_are_removed_if_equal(make_docs):
+    texts = ["Home\n\nNews\n \nfirst text", "Home\n\nNew\n \nsecond text", "Ä\nHome", "Ä\nlast"]
+    kept = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(make_docs(*texts)).collect()}
+    assert kept == {0: texts[0], 1: "\nNew\n \nsecond text", 2: "Ä\n", 3: "last"}
 
 
 def test_repeated_passages_survive_insertions(make_docs, words):
