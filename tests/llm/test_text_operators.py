@@ -103,6 +103,27 @@ def test_licenses_name_the_nearest_template(make_docs):
     assert found == {0: ["Apache-2.0"], 1: [], 2: [], 3: ["GPL-2.0"]}
 
 
+def test_license_texts_headers_and_tags(make_docs):
+    # The holders are made up for the test.
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           "documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation "
+           "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to "
+           "permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:")
+    bsd = ("Copyright (c) 2020, A. Holder\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+           "without\nmodification, are permitted provided that the following conditions are met:\n\n* Redistributions of source "
+           "code must retain the above copyright notice, this\n  list of conditions and the following disclaimer.\n\n* "
+           "Redistributions in binary form must reproduce the above copyright notice,\n  this list of conditions and the following "
+           "disclaimer in the documentation\n  and/or other materials provided with the distribution.\n")
+    gpl = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any "
+           "later version.")
+    docs = make_docs(mit, bsd, gpl, "// SPDX-License-Identifier: MIT OR Zlib\nint x;", "Copyright 2020 A. Holder. All rights reserved.",
+                     "A long line that has no full stop\nThis work is licensed under the GNU\nGeneral Public License, version 3.",
+                     "Released under the License.")
+    found = {r["doc_id"]: [x["license"] for x in r["licenses"]] for r in licenses.find_licenses(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["BSD-2-Clause"], 2: ["GPL-2.0"], 3: ["MIT", "Zlib"], 4: ["proprietary"], 5: ["GPL-3.0"], 6: []}
+
+
 def test_mix_meets_targets(spark, make_docs, words):
     docs = make_docs(None, "", *(" ".join(words(k, 3 + k % 40, 3)) for k in range(300)), source="a").union(
         make_docs(*(" ".join(words(k, 5 + k % 60, 3)) for k in range(400)), source=None).withColumn("doc_id", F.col("doc_id") + 1000)).union(
