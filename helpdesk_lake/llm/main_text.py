@@ -3,7 +3,8 @@
 A page is read as blocks of text, each under its path of open elements (html/body/article/p).
 Article text gathers much text and punctuation on few paths; menus spread little text over
 many elements. Both are averaged per path, smoothed along the page and multiplied; the paths
-above the page's threshold show which container holds the article, and its blocks are the text.
+above the page's threshold show where the article is. The element around it, widened as far as what
+it adds is text too, gives the blocks of the main text.
 """
 
 from __future__ import annotations
@@ -24,12 +25,18 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements that are part of the text around them.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
-#: Page furniture, by element name and by a word of its class, id or role.
-FURNITURE = frozenset("head nav footer aside form button dialog menu".split())
+#: Page furniture, by element name and by a word of its class, id or role; with-sidebar and the like describe a layout.
+FURNITURE = frozenset("head nav footer aside button dialog menu".split())
 FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|popup|modal|"
+    r"(?<![a-z])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|popup|modal|"
     r"nav|navbar|navigation|menus?|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|respond|replies|"
     r"share|social|related|newsletter|subscribe|search|complementary|contentinfo)(?![a-z])", re.I)
+#: Headers of a text rather than of the site.
+TITLE_WORDS = re.compile(r"(?<![a-z])(?:entry|post|article|content|story)[-_]+header(?![a-z])", re.I)
+HEADER_WORDS = re.compile(r"(?<![a-z])header(?![a-z])", re.I)
+#: Elements that hold text, however short, and the characters from which a block with punctuation is text anywhere.
+TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption".split())
+SENTENCE = 40
 #: Elements that end where one of the same group begins.
 SIBLINGS = {name: group for group in ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for name in group}
 
@@ -42,11 +49,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
     """The page's blocks in order: path of element names, whether it is furniture, and clean text."""
-    found, stack, pieces, at = [], [], [], 0
+    # Open elements: name, whether furniture by name, and the marked elements around them by number.
+    found, stack, pieces, at, marked, titled = [], [], [], 0, 0, set()
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
-            found.append((tuple(n for n, _ in stack), bool(stack) and stack[-1][1], text))
+            _, furniture, marks = stack[-1] if stack else ("", False, ())
+            found.append((tuple(n for n, _, _ in stack), furniture, marks, text))
         pieces.clear()
 
     for tag in _TAG.finditer(page):
@@ -59,25 +68,54 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         flush()
         if tag["end"]:
-            if any(name == n for n, _ in stack):
+            if any(name == n for n, _, _ in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(name, ())):
                 stack.pop()
-            names = {n for n, _ in stack}
-            furniture = (bool(stack) and stack[-1][1]) or name in FURNITURE or (
-                name == "header" and not names & {"article", "main"}) or (
-                name not in ("html", "body", "article", "main")
-                and any(FURNITURE_WORDS.search(m) for m in _MARKS.findall(tag["rest"])))
-            stack.append((name, furniture))
+            inside = any(n in ("article", "main") for n, _, _ in stack)
+            _, furniture, marks = stack[-1] if stack else ("", False, ())
+            furniture = furniture or name in FURNITURE or (name == "header" and not inside)
+            if name in ("article", "main"):
+                marks = marks if inside else ()
+            elif name not in ("html", "body") and (name == "form" or _is_marked(tag["rest"], inside)):
+                marks, marked = (*marks, marked), marked + 1
+            if name in ("h1", "main"):
+                titled.update(marks)
+            stack.append((name, furniture, marks))
     pieces.append(page[at:])
     flush()
-    return found
+    cleared = _cleared(found, titled)
+    return [(path, furniture or not cleared.issuperset(marks), text) for path, furniture, marks, text in found]
+
+
+def _is_marked(attributes: str, inside: bool) -> bool:
+    """Whether class, id or role name page furniture; a header inside an article belongs to it."""
+    ignored = HEADER_WORDS if inside else TITLE_WORDS
+    return any(FURNITURE_WORDS.search(ignored.sub(" ", value)) for value in _MARKS.findall(attributes))
+
+
+def _is_text(path: tuple[str, ...], text: str) -> bool:
+    return bool(path) and path[-1] in TEXT or len(text) >= SENTENCE and bool(_PUNCTUATION.search(text))
+
+
+def _cleared(found: list[tuple[tuple[str, ...], bool, tuple[int, ...], str]], titled: set[int]) -> set[int]:
+    """Marked elements that are no furniture: they hold most of the page's text, and its title or all of the text."""
+    texts = [(marks, len(text)) for path, furniture, marks, text in found if not furniture and _is_text(path, text)]
+    held: dict[int, int] = {}
+    for marks, size in texts:
+        for mark in marks:
+            held[mark] = held.get(mark, 0) + size
+    total, cleared = sum(size for _, size in texts), set()
+    for mark in sorted(m for m, size in held.items() if 2 * size > total):  # outer elements first
+        if mark in titled or not any(cleared.issuperset(marks) for marks, _ in texts):
+            cleared.add(mark)
+    return cleared
 
 
 def content_container(found: list[tuple[tuple[str, ...], bool, str]]) -> tuple[str, ...]:
-    """Path of the element that holds the blocks with high tag-path ratios."""
+    """Path of the element that holds the blocks with high tag-path ratios and the text around them."""
     totals: dict[tuple[str, ...], list[float]] = {}
     for path, furniture, text in found:
         entry = totals.setdefault(path, [0, 0.0, 0.0])
@@ -94,7 +132,21 @@ def content_container(found: list[tuple[tuple[str, ...], bool, str]]) -> tuple[s
     common = min(chosen, key=len)
     while any(path[:len(common)] != common for path in chosen):
         common = common[:-1]
-    return common
+    return _widened(found, common)
+
+
+def _widened(found: list[tuple[tuple[str, ...], bool, str]], inner: tuple[str, ...]) -> tuple[str, ...]:
+    """The article or main element around a path, or the highest one that adds little but text."""
+    named = [depth for depth, name in enumerate(inner, 1) if name in ("article", "main")]
+    best = inner[:named[-1]] if named else inner
+    for depth in range(len(best) - 1, named[0] - 1 if named else 0, -1):
+        added = [(path, text) for path, furniture, text in found
+                 if not furniture and path[:depth] == best[:depth] and path[:len(best)] != best]
+        other = sum(len(text) for path, text in added if not _is_text(path, text))
+        if 4 * other > sum(len(text) for _, text in added):
+            break
+        best = best[:depth]
+    return best
 
 
 def _smooth(values: list[float]) -> list[float]:

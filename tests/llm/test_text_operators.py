@@ -96,6 +96,30 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_main_text_keeps_what_stands_before_sections(outer):
+    intro = "An intro, " + "word " * 17 + "end."
+    sections = [("Heading of a section", "Text, more, and more, " + "word " * 54 + f"end {k}.") for k in range(5)]
+    page = (f"<html><body><nav><a>Home</a></nav><{outer}><h1>The title of the whole article</h1><p>{intro}</p>"
+            + "".join(f"<section><h2>{h}</h2><p>{p}</p></section>" for h, p in sections) + f"</{outer}><footer>Someone</footer>")
+    assert main_text.main_text(page).split("\n\n") == ["The title of the whole article", intro, *(t for s in sections for t in s)]
+
+
+@pytest.mark.parametrize("wrapper", ["div class='with-sidebar'", "div class='no-comments'", "div class='sidebar'", "form id='page'"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_main_text_in_marked_wrappers(wrapper, inner):
+    text = "A long enough sentence, with some punctuation, that is the article."
+    reply = "A reader writes a long reply, longer than the article itself, " * 3 + "and ends."
+    page = (f"<body><{wrapper}><{inner}><div class='entry-header'><h1>Title</h1></div><p>{text}</p></{inner}>"
+            f"<div class='comments'><p>{reply}</p></div></{wrapper.split()[0]}><footer>Someone</footer>")
+    assert main_text.main_text(page) == f"Title\n\n{text}"
+
+
+def test_main_text_of_a_short_article_leaves_out_a_longer_advert():
+    page = "<div class='ad'>Buy now, buy more, buy all of it, and then buy it again.</div><article><h1>Short</h1><p>Done.</article>"
+    assert main_text.main_text(page) == "Short\n\nDone."
+
+
 def test_licenses_name_the_nearest_template(make_docs):
     docs = make_docs("Some text.\nLicensed under the Apache License, Version 2.0.\nMore.", "The driving license was lost.", None,
                      "This work is licensed under the GNU General Public License, version 2.")
