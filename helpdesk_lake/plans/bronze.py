@@ -15,21 +15,31 @@ nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from helpdesk_lake.functions.literals import python_literal_to_json
 from helpdesk_lake.operators import merge
-from helpdesk_lake.operators.conform import bronze_misfits, has_bronze_misfit, narrow_to_bronze
+from helpdesk_lake.operators.conform import bronze_misfit_checks, bronze_misfits, has_bronze_misfit, narrow_to_bronze
 from helpdesk_lake.operators.staging import normalize_record, stage_columns
+from helpdesk_lake.plans.loads import (
+    BRONZE_TABLE,
+    LOADED,
+    SOURCE_KEYS,
+    Loads,
+    SyncReport,
+    SyncStopped,
+    plain_list,
+    run_report,
+)
 from helpdesk_lake.schemas import (
     BRONZE_KEY,
     BRONZE_SCHEMA,
     BRONZE_VALUE_COLUMNS,
     KNOWN_TICKET_KEYS,
+    LIST_FIELDS,
     OBJECT_FIELDS,
     OBJECT_KEYS,
     bronze_source_key,
@@ -38,7 +48,6 @@ from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources import pages as pg
 from helpdesk_lake.sources.tables import TableStore
 
-BRONZE_TABLE = "bronze_tickets"
 RUN_ORDER = ["sync_id", "page", "pos"]
 
 PAGING_FAILED = "paging_failed"
@@ -46,7 +55,6 @@ UNKNOWN_FIELD = "unknown_field"
 NULL_KEY = "null_key"
 DOES_NOT_FIT = "does_not_fit"
 EMPTY_RUN = "empty"
-LOADED = "loaded"
 
 # Reference SQL (DuckDB) for the stored-table reads, by query name.
 REFERENCE_SQL: dict[str, str] = {
@@ -62,6 +70,10 @@ def unknown_keys(record: Column) -> Column:
     return F.concat(top, *nested)
 
 
+def _problem(reason: str, name: Column, example: Column) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), name.alias("name"), example.alias("example"))
+
+
 def _prefixed_unknown(record: Column, parent: str) -> Column:
     keys = F.filter(F.coalesce(pg.object_keys(record, parent), F.array().cast("array<string>")),
                     lambda k: ~k.isin(*OBJECT_KEYS))
@@ -84,7 +96,6 @@ class SyncOptions:
     partial: bool = False
     drop_unknown: bool = False
     materialize: bool = False
-    count_changes: bool = False
 
 
 class BronzeSync:
@@ -167,8 +178,34 @@ class BronzeSync:
             outcome.alias("outcome"),
             F.when(~F.col("complete"), F.col("stop_page")).alias("first_bad_page"),
             "complete", "pages_read", "records",
+            F.coalesce(F.col("has_unknown") | F.col("has_null_key") | F.col("has_misfit"), F.lit(False)).alias("has_problems"),
         )
 
+    def problems(self) -> DataFrame:
+        """Per run, what rejects it or is dropped: a field, id or value, with an example and the records concerned."""
+        place = F.format_string("page %d, position %d", "page", "pos")
+        unknown = F.transform("_unknown", lambda k: _problem(UNKNOWN_FIELD, k, place))
+        no_key = F.when(F.col(BRONZE_KEY).isNull(), _problem(NULL_KEY, F.lit("id"), place))
+        misfits = F.transform(F.array_compact(F.array(*bronze_misfit_checks())),
+                              lambda v: _problem(DOES_NOT_FIT, v["column_name"], v["value"]))
+        rows = self.staged.select("sync_id", "page", "pos", F.inline(
+            F.concat(unknown, F.array_compact(F.array(no_key)), misfits)))
+        return rows.groupBy("sync_id", "reason", "name").agg(
+            F.min("example").alias("example"), F.count_distinct("page", "pos").alias("records"))
+
+    def run_reports(self) -> list[dict]:
+        """Outcomes of all runs with their problems and the ticket keys that their records lack."""
+        rows = [r.asDict() for r in self.outcomes_with_columns().orderBy("sync_id").collect()]
+        problems: dict[int, list[dict]] = {}
+        if any([r.pop("has_problems") for r in rows]):
+            for found in self.problems().orderBy("sync_id", "reason", "name").collect():
+                values = found.asDict()
+                problems.setdefault(values.pop("sync_id"), []).append(values)
+        for r in rows:
+            r["omitted"] = sorted(set(SOURCE_KEYS) - set(r.pop("_run_keys") or ()))
+            r["problems"] = problems.get(r["sync_id"], [])
+        return rows
+
     def outcomes_with_columns(self) -> DataFrame:
         """Outcomes plus, per run, the top-level keys its records carry."""
         return self.outcomes().join(self.run_columns(), "sync_id", "left")
@@ -243,27 +280,7 @@ class BronzeSync:
 
 def plain_lists(frame: DataFrame) -> DataFrame:
     """The frame with readable list texts in one notation, so that quoting and spacing don't count as changes."""
-    return frame.withColumns({name: F.coalesce(F.to_json(F.try_parse_json(python_literal_to_json(F.col(name)))), F.col(name))
-                              for name in ("apoio", "etiqueta")})
-
-
-@dataclass
-class SyncReport:
-    """What a sync did: outcome and change counts of each run, and the version it wrote, if any.
-
-    The outcomes and counts are also stored with the version.
-    """
-
-    outcomes: list[dict] = field(default_factory=list)
-    changes: list[dict] = field(default_factory=list)
-    changed: bool = False
-    created: bool = False
-    version: int | None = None
-    applied_runs: list[int] = field(default_factory=list)
-
-
-class SyncStopped(RuntimeError):
-    """Raised when a sync is stopped on purpose at a named stage."""
+    return frame.withColumns({name: plain_list(F.col(name)) for name in LIST_FIELDS})
 
 
 def fetch_marks(pages: DataFrame) -> DataFrame:
@@ -274,62 +291,32 @@ def fetch_marks(pages: DataFrame) -> DataFrame:
 
 def sync_pages(store: TableStore, pages: DataFrame, options: SyncOptions = SyncOptions(),
                table: str = BRONZE_TABLE, stop_at: str | None = None) -> SyncReport:
-    """Fold landed page runs into the stored bronze table.
-
-    The new table is written whole as a new snapshot and committed only after
-    it is complete, so a failure or a stop at any stage leaves the previous
-    version readable. A run counts as applied with the fetches that had landed
-    for it: a rerun over the same pages changes nothing, while a page that
-    lands later or is fetched anew has all loaded runs folded again, in run
-    order, so values from later runs stay.
+    """Bring the stored bronze table in line with the landed pages of the given runs.
+
+    Only runs for which something landed since the last sync are read. What such a run brought before
+    is taken back first, so any sequence of syncs ends like one sync over all pages: a ticket that a
+    newer fetch no longer lists goes, and so does a run whose page turned into an error. A failure or
+    a stop at any stage leaves the previous version readable, and a rerun changes nothing.
     """
-    report = SyncReport(created=store.ensure(table, BRONZE_SCHEMA))
-    current = store.current(table)
-    applied_marks = current.info.get("fetch_marks", {}) if current else {}
-    already = set(current.info.get("applied_runs", [])) if current else set()
-    sync = BronzeSync(pages, options)
+    loads = Loads(store, "pages", table)
+    marks = {r["sync_id"]: f"{r['mark']} {options.partial} {options.drop_unknown}" for r in fetch_marks(pages).collect()}
+    pending = loads.unknown(marks)
+    if not pending:
+        return loads.report()
+    sync = BronzeSync(pages.where(F.col("sync_id").isin(pending)), options)
     try:
         if stop_at == "scan":
             raise SyncStopped("stopped while reading pages")
-        # One row per run: small, collected for the report and the run choice.
-        rows = sync.outcomes_with_columns().join(fetch_marks(pages), "sync_id").orderBy("sync_id").collect()
-        report.outcomes = [{k: v for k, v in r.asDict().items() if k not in ("_run_keys", "mark")} for r in rows]
-        loaded = [r["sync_id"] for r in rows if r["outcome"] == LOADED]
-        marks = {str(r["sync_id"]): r["mark"] for r in rows if r["outcome"] == LOADED}
-        pending = [s for s in loaded if marks[str(s)] != applied_marks.get(str(s))]
-        report.version = current.number if current else None
-        report.applied_runs = sorted(already)
-        if not pending:
-            return report
-        target = store.read(table)
-        loaded_df = store.spark.createDataFrame(
-            [(r["sync_id"], r["_run_keys"]) for r in rows if r["outcome"] == LOADED],
-            "sync_id bigint, _run_keys array<string>",
-        )
-        key_sets = [set(r["_run_keys"] or []) for r in rows if r["outcome"] == LOADED]
-        carried = set.intersection(*key_sets) if key_sets else set()
-        merged = narrow_to_bronze(sync.apply(target, loaded_df, carried))
-        if options.count_changes:
-            report.changes = [r.asDict() for r in sync.run_changes(target, loaded_df).orderBy("sync_id").collect()]
-        if stop_at == "typing":
-            raise SyncStopped("stopped while typing records")
-        path = store.stage(table, merged)
+        found = [{**r, "mark": marks[r["sync_id"]]} for r in sync.run_reports()]
+        return loads.load(found, sync.staged, stop_at)
     finally:
         sync.release()
-    if stop_at == "write":
-        raise SyncStopped("stopped after writing, before the commit")
-    applied = sorted(already | set(loaded))
-    version = store.commit(table, path, {
-        "applied_runs": applied, "fetch_marks": {**applied_marks, **marks},
-        "report": {"outcomes": report.outcomes, "changes": report.changes}})
-    report.changed, report.version, report.applied_runs = True, version.number, applied
-    return report
 
 
 def _store_with_bronze(spark: SparkSession, folder: str, label: str) -> tuple[Inputs, TableStore]:
     inputs = Inputs(spark, folder)
     store = new_store(spark, label)
-    store.adopt(BRONZE_TABLE, inputs.path("bronze_tickets"), {"applied_runs": []})
+    store.adopt(BRONZE_TABLE, inputs.path("bronze_tickets"))
     return inputs, store
 
 
@@ -338,7 +325,7 @@ def _store_with_bronze(spark: SparkSession, folder: str, label: str) -> tuple[In
 def bronze_sync_query(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every landed run to bronze; return the stored table."""
     inputs, store = _store_with_bronze(spark, folder, "bronze-sync")
-    sync_pages(store, inputs.pages, SyncOptions(materialize=True, count_changes=True))
+    sync_pages(store, inputs.pages, SyncOptions(materialize=True))
     return store.read(BRONZE_TABLE)
 
 

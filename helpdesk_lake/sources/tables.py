@@ -15,19 +15,25 @@ invisible snapshot behind. One writer per table is assumed.
 
 A version may also point at an existing Parquet path (no copy), which is how
 a table produced elsewhere becomes version 0.
+
+A large table can instead be kept in parts, each a folder of its own. A new
+version then lists the folders of all parts, and only the parts that changed
+are written anew.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_PART = "_part"
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -89,11 +95,31 @@ class TableStore:
         version = self.current(name)
         if version is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
+        return self.read_version(version, schema)
+
+    def read_version(self, version: Version, schema: T.StructType | None = None) -> DataFrame:
+        """Read one version of a table, whether it is kept whole or in parts."""
+        if "parts" in version.info:
+            return self.read_parts(version.info["parts"], schema or T.StructType.fromJson(version.info["schema"]))
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(version.path)
 
+    def read_parts(self, parts: dict[str, str], schema: T.StructType) -> DataFrame:
+        """Read the folders of the given parts."""
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(parts[p] for p in sorted(parts)))
+
+    def write_parts(self, name: str, df: DataFrame, part: Column) -> dict[str, str]:
+        """Write rows to one folder per value of `part`, not visible to readers yet; return the folders."""
+        path = f"{self._table(name)}/snapshots/{uuid.uuid4().hex}"
+        df.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+        found = {re.search(f"/{_PART}=([^/]+)/", file)[1] for file in files}
+        return {p: f"{path}/{_PART}={p}" for p in found}
+
     def stage(self, name: str, df: DataFrame) -> str:
         """Write a complete snapshot that no reader sees yet; return its path."""
         version = self.current(name)

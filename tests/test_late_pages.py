@@ -50,7 +50,7 @@ def test_newer_fetch_of_an_applied_page_counts(synced):
 
 def test_stored_report_counts_changes(spark, synced, data_root):
     inputs, sync = synced
-    rows, report, store = sync(inputs.pages, count_changes=True)
+    rows, report, store = sync(inputs.pages)
     counts = [r.asDict() for r in bronze.run_change_counts_query(spark, inputs.folder).orderBy("sync_id").collect()]
     assert report.changes == counts == store.current(bronze.BRONZE_TABLE).info["report"]["changes"]
     assert sum(c["inserted"] for c in counts) == len(rows) - inputs.bronze.count()
