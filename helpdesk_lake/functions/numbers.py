@@ -3,43 +3,37 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from helpdesk_lake.functions.rules import apply_rule
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-_EDGE_SPACE = r"^\s+|\s+$"
-# A decimal numeral without exponent whose fraction, if any, is all zeros.
-_WHOLE_PLAIN = r"^[+-]?(\d+\.?0*|\.0+)$"
-# A decimal numeral with an exponent and a fraction that the checked decimal type holds.
-_WITH_EXPONENT = r"^[+-]?(\d+(\.\d{0,18}0*)?|\.\d{1,18}0*)[eE][+-]?\d+$"
-
-
-def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
-
-
-def coerce_integer(c: Column) -> Column:
-    """Text (or number) to BIGINT when it denotes a whole number within 64 bits.
-
-    `12`, ` 12 `, `12.0` and `1e2` give 12, 12, 12 and 100; `abc`, empty text
-    and `12.5` give NULL, as does any value outside the 64-bit range.
+# A plain integer is read directly. Any other decimal numeral is taken apart into its digits and the
+# number of them behind the point, which an exponent moves; behind the point only zeros may stay.
+_INTEGER = r"""
+CASE WHEN {x} RLIKE '^[+-]?[0-9]{1,18}$' THEN try_cast({x} AS BIGINT)
+WHEN {x} RLIKE '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$' THEN
+  transform(transform(array(regexp_replace({x}, '\\s', '')), s -> named_struct(
+      'sign', if(startswith(s, '-'), '-', ''),
+      'digits', ltrim('0', replace(regexp_extract(s, '^[+-]?([0-9.]*)', 1), '.', '')),
+      'behind', length(regexp_extract(s, '\\.([0-9]*)', 1))
+                - try_cast(regexp_extract(concat(s, 'e0'), '[eE]([+-]?[0-9]+)', 1) AS BIGINT))),
+    n -> CASE WHEN n.digits = '' THEN 0
+         WHEN n.behind <= 0 THEN
+           try_cast(concat(n.sign, n.digits, repeat('0', CAST(least(-n.behind, 20) AS INT))) AS BIGINT)
+         WHEN length(n.digits) - length(rtrim('0', n.digits)) >= n.behind THEN
+           try_cast(concat(n.sign, left(n.digits, CAST(length(n.digits) - n.behind AS INT))) AS BIGINT) END)[0]
+END"""
+
+
+def coerce_integer(value: Column | str) -> Column:
+    """Text (or number), as a column or its name, to BIGINT when it denotes a whole number within 64 bits.
+
+    `12`, ` 12 `, `12.0` and `1e2` give 12, 12, 12 and 100; `abc`, empty text and `12.5` give NULL, as
+    does any value outside the 64-bit range.
     """
-    text = c.cast("string")
-    # Fast path: plain integer text (the cast trims blanks itself).
-    direct = text.try_cast("bigint")
-    s = strip_space(text)
-    plain = s.try_cast("decimal(38,0)").try_cast("bigint")
-    # The decimal rounds tiny fractions away; the double keeps them.
-    scaled = s.try_cast("decimal(38,18)")
-    exponent = F.when((scaled == F.floor(scaled)) & (scaled.cast("double") == s.try_cast("double")), scaled.try_cast("bigint"))
-    slow = (
-        F.when(s.rlike(_WHOLE_PLAIN), plain)
-        .when(s.rlike(_WITH_EXPONENT), exponent)
-        .otherwise(F.lit(None).cast("bigint"))
-    )
-    return F.coalesce(direct, F.when(text.isNotNull(), slow))
+    return apply_rule(_INTEGER, value)
 
 
 def fits_int32(c: Column) -> Column:

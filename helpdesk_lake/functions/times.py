@@ -10,31 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from helpdesk_lake.functions.rules import apply_rule
 
 # date, optional [T or space] HH:MM[:SS[.fraction]], optional Z or +HH:MM / -HH:MM
 _ISO = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
 )
-# The same layout with the written clock time captured in three groups.
-_ISO_CLOCK = (
-    r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:([T ]\d{2}:\d{2})(?:(:\d{2})(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?$"
-)
 _BLANKS = " \t\r\n"
+# The leading x goes only if the whole text has the layout, so nothing else can be read as a time.
+_CLOCK_TIME = r"""
+try_cast(regexp_replace(concat('x', btrim({x}, ' \t\r\n')),
+  '^x(\\d{4}-\\d{2}-\\d{2})(?:([T ]\\d{2}:\\d{2})(?:(:\\d{2})(?:\\.\\d+)?)?(?:Z|[+-]\\d{2}:\\d{2})?)?$',
+  '$1$2$3') AS TIMESTAMP_NTZ)"""
 
 
-def parse_clock_time(c: Column) -> Column:
-    """Parse ISO 8601 text to TIMESTAMP_NTZ, whole seconds, zone dropped.
+def parse_clock_time(value: Column | str) -> Column:
+    """Parse ISO 8601 text, a column or its name, to TIMESTAMP_NTZ, whole seconds, zone dropped.
 
-    One anchored replacement rewrites a matching text to `#` plus its date
-    and clock time (fraction and zone dropped); the `#` marks a match, and
-    the rest is cast directly, which keeps the written clock time. Impossible
-    dates (Feb 30), other layouts, `n/a`, empty text and NULL give NULL.
+    The written date and clock time stay. Impossible dates (Feb 30), other layouts, `n/a`, empty text
+    and NULL give NULL.
     """
-    s = F.btrim(c.cast("string"), F.lit(_BLANKS))
-    marked = F.regexp_replace(s, _ISO_CLOCK, "#$1$2$3")
-    return F.when(marked.startswith("#"), marked.substr(F.lit(2), F.lit(64)).try_cast("timestamp_ntz"))
+    return apply_rule(_CLOCK_TIME, value)
 
 
 def utc_offset_minutes(c: Column) -> Column:

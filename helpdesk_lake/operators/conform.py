@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpdesk_lake.functions.numbers import coerce_integer, fits_int32
+from helpdesk_lake.functions.numbers import INT32_MAX, INT32_MIN, coerce_integer, fits_int32
 from helpdesk_lake.schemas import (
     BRONZE_SCHEMA,
     INT32_FIELDS,
@@ -21,15 +21,16 @@ def _violation(name: str, bad: Column, value: Column, chars: Column | None = Non
     return F.when(bad, F.struct(*fields))
 
 
+def _misfit_conditions() -> dict[str, str]:
+    """SQL that is true where a staged column's value doesn't fit bronze."""
+    return {**{name: f"{name} NOT BETWEEN {INT32_MIN} AND {INT32_MAX}" for name in INT32_FIELDS},
+            "tipo_origem": f"length(tipo_origem) > {ORIGIN_MAX_CHARS}"}
+
+
 def bronze_misfit_checks() -> list[Column]:
     """One optional violation struct per bronze column rule."""
-    checks = [
-        _violation(name, ~fits_int32(F.col(name)), F.col(name)) for name in INT32_FIELDS
-    ]
-    checks.append(_violation(
-        "tipo_origem", F.length("tipo_origem") > ORIGIN_MAX_CHARS, F.col("tipo_origem")
-    ))
-    return checks
+    return [F.expr(f"CASE WHEN {bad} THEN struct('{name}' AS column_name, CAST({name} AS STRING) AS value) END")
+            for name, bad in _misfit_conditions().items()]
 
 
 def bronze_misfits(staged: DataFrame, keep: list[str]) -> DataFrame:
@@ -43,12 +44,7 @@ def bronze_misfits(staged: DataFrame, keep: list[str]) -> DataFrame:
 
 def has_bronze_misfit() -> Column:
     """True when a staged row holds a value that does not fit bronze."""
-    bad = [~fits_int32(F.col(name)) for name in INT32_FIELDS]
-    bad.append(F.coalesce(F.length("tipo_origem") > ORIGIN_MAX_CHARS, F.lit(False)))
-    out = bad[0]
-    for b in bad[1:]:
-        out = out | b
-    return out
+    return F.expr(f"coalesce({' OR '.join(_misfit_conditions().values())}, false)")
 
 
 def narrow_to_bronze(staged: DataFrame) -> DataFrame:
@@ -68,7 +64,7 @@ def silver_misfits(fact: DataFrame) -> DataFrame:
         _violation(name, F.length(name) > limit, F.col(name), F.length(name))
         for name, limit in SILVER_MAX_CHARS.items()
     ]
-    subject = coerce_integer(F.col("_assunto_id_text"))
+    subject = coerce_integer("_assunto_id_text")
     checks.append(_violation(
         "assunto_id",
         F.col("_assunto_id_text").isNotNull() & (subject.isNull() | ~fits_int32(subject)),

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpdesk_lake.functions.literals import variant_text
 from helpdesk_lake.functions.numbers import coerce_integer
 from helpdesk_lake.functions.times import parse_clock_time
 from helpdesk_lake.schemas import (
     BRONZE_COLUMNS,
+    BRONZE_KEY,
     INTEGER_FIELDS,
     INTEGER_TEXT_FIELDS,
+    LIST_FIELDS,
     OBJECT_FIELDS,
     OBJECT_KEYS,
     ORIGIN_TAG,
@@ -35,20 +36,16 @@ FLAT_FIELDS = (
 STAGED_TEXT_FIELDS = ["id_chamado" if c == "id" else c for c in FLAT_FIELDS]
 
 
-def normalize_record(record: Column) -> list[Column]:
-    """Raw text of every ticket field of a parsed record; missing values are NULL.
+def normalize_record(record: str) -> list[Column]:
+    """Raw text of every ticket field of the parsed record in a column; missing values are NULL.
 
     A key that is absent, JSON null, or under a null or absent parent gives
     NULL; strings keep their content untrimmed (empty stays empty); numbers
     and booleans give their literal; arrays and objects give JSON text.
     """
-    cols = [variant_text(record, f"$.{name}").alias(name) for name in SCALAR_FIELDS]
-    for parent in OBJECT_FIELDS:
-        for key in OBJECT_KEYS:
-            cols.append(variant_text(record, f"$.{parent}.{key}").alias(f"{parent}_{key}"))
-    cols.append(variant_text(record, "$.apoio").alias("apoio"))
-    cols.append(variant_text(record, "$.etiqueta").alias("etiqueta"))
-    return cols
+    paths = {name: name for name in (*SCALAR_FIELDS, *LIST_FIELDS)}
+    paths |= {f"{parent}_{key}": f"{parent}.{key}" for parent in OBJECT_FIELDS for key in OBJECT_KEYS}
+    return [F.expr(f"try_variant_get({record}, '$.{paths[name]}', 'string') AS {name}") for name in FLAT_FIELDS]
 
 
 def flatten_ticket(ticket: str = "ticket") -> list[Column]:
@@ -75,19 +72,13 @@ def stage_columns(flat: DataFrame, keep: list[str], lists_are_text: bool = True)
     columns; times become zone-free clock times; lists become JSON text.
     """
     typed: dict[str, Column] = {}
-    source = {name: F.col(name) for name in flat.columns}
-    if "id" in source:
-        source["id_chamado"] = source.pop("id")
+    flat = flat.withColumnsRenamed({"id": BRONZE_KEY})
     for name in INTEGER_FIELDS:
-        value = coerce_integer(source[name])
+        value = coerce_integer(name)
         typed[name] = value.cast("string") if name in INTEGER_TEXT_FIELDS else value
     for name in TIME_FIELDS:
-        typed[name] = parse_clock_time(source[name])
+        typed[name] = parse_clock_time(name)
     for name in ("apoio", "etiqueta"):
-        typed[name] = source[name] if lists_are_text else list_as_json(source[name])
+        typed[name] = F.col(name) if lists_are_text else list_as_json(F.col(name))
     typed["tipo_origem"] = F.lit(ORIGIN_TAG)
-    cols = [F.col(k) for k in keep]
-    for name in BRONZE_COLUMNS:
-        value = typed.get(name, source.get(name))
-        cols.append(value.alias(name))
-    return flat.select(*cols)
+    return flat.select(*keep, *[typed[name].alias(name) if name in typed else name for name in BRONZE_COLUMNS])

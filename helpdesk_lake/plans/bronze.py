@@ -22,17 +22,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helpdesk_lake.operators import merge
-from helpdesk_lake.operators.conform import bronze_misfit_checks, bronze_misfits, has_bronze_misfit, narrow_to_bronze
+from helpdesk_lake.operators.conform import bronze_misfits, has_bronze_misfit, narrow_to_bronze
 from helpdesk_lake.operators.staging import normalize_record, stage_columns
 from helpdesk_lake.plans.loads import (
     BRONZE_TABLE,
+    DOES_NOT_FIT,
     LOADED,
+    NULL_KEY,
     SOURCE_KEYS,
     Loads,
     SyncReport,
     SyncStopped,
     plain_list,
-    run_report,
+    problem,
+    problems_by_run,
+    record_problems,
 )
 from helpdesk_lake.schemas import (
     BRONZE_KEY,
@@ -52,8 +56,6 @@ RUN_ORDER = ["sync_id", "page", "pos"]
 
 PAGING_FAILED = "paging_failed"
 UNKNOWN_FIELD = "unknown_field"
-NULL_KEY = "null_key"
-DOES_NOT_FIT = "does_not_fit"
 EMPTY_RUN = "empty"
 
 # Reference SQL (DuckDB) for the stored-table reads, by query name.
@@ -70,10 +72,6 @@ def unknown_keys(record: Column) -> Column:
     return F.concat(top, *nested)
 
 
-def _problem(reason: str, name: Column, example: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), name.alias("name"), example.alias("example"))
-
-
 def _prefixed_unknown(record: Column, parent: str) -> Column:
     keys = F.filter(F.coalesce(pg.object_keys(record, parent), F.array().cast("array<string>")),
                     lambda k: ~k.isin(*OBJECT_KEYS))
@@ -85,7 +83,7 @@ def page_records_flat(records: DataFrame) -> DataFrame:
     r = F.col("record")
     return records.select(
         "fetch_id", "sync_id", "page", "pos", "run_complete",
-        *normalize_record(r),
+        *normalize_record("record"),
         pg.record_keys(r).alias("_keys"),
         unknown_keys(r).alias("_unknown"),
     )
@@ -181,26 +179,14 @@ class BronzeSync:
             F.coalesce(F.col("has_unknown") | F.col("has_null_key") | F.col("has_misfit"), F.lit(False)).alias("has_problems"),
         )
 
-    def problems(self) -> DataFrame:
-        """Per run, what rejects it or is dropped: a field, id or value, with an example and the records concerned."""
-        place = F.format_string("page %d, position %d", "page", "pos")
-        unknown = F.transform("_unknown", lambda k: _problem(UNKNOWN_FIELD, k, place))
-        no_key = F.when(F.col(BRONZE_KEY).isNull(), _problem(NULL_KEY, F.lit("id"), place))
-        misfits = F.transform(F.array_compact(F.array(*bronze_misfit_checks())),
-                              lambda v: _problem(DOES_NOT_FIT, v["column_name"], v["value"]))
-        rows = self.staged.select("sync_id", "page", "pos", F.inline(
-            F.concat(unknown, F.array_compact(F.array(no_key)), misfits)))
-        return rows.groupBy("sync_id", "reason", "name").agg(
-            F.min("example").alias("example"), F.count_distinct("page", "pos").alias("records"))
-
     def run_reports(self) -> list[dict]:
         """Outcomes of all runs with their problems and the ticket keys that their records lack."""
         rows = [r.asDict() for r in self.outcomes_with_columns().orderBy("sync_id").collect()]
-        problems: dict[int, list[dict]] = {}
+        problems = {}
         if any([r.pop("has_problems") for r in rows]):
-            for found in self.problems().orderBy("sync_id", "reason", "name").collect():
-                values = found.asDict()
-                problems.setdefault(values.pop("sync_id"), []).append(values)
+            place = F.format_string("page %d, position %d", "page", "pos")
+            unknown = F.transform("_unknown", lambda k: problem(UNKNOWN_FIELD, k, place))
+            problems = problems_by_run(self.staged, F.concat(unknown, record_problems()))
         for r in rows:
             r["omitted"] = sorted(set(SOURCE_KEYS) - set(r.pop("_run_keys") or ()))
             r["problems"] = problems.get(r["sync_id"], [])
@@ -356,6 +342,15 @@ def bronze_sync_restart_query(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(BRONZE_TABLE)
 
 
+def withdraw_run_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed run, then take the first one back."""
+    inputs, store = _store_with_bronze(spark, folder, "bronze-withdraw")
+    applied = sync_pages(store, inputs.pages, SyncOptions(materialize=True)).applied_runs
+    if applied:
+        Loads(store, "pages").withdraw(applied[0])
+    return store.read(BRONZE_TABLE)
+
+
 def first_loadable_run(spark: SparkSession, folder: str) -> int | None:
     """The lowest sync_id that bronze sync would load (None if there is none)."""
     sync = BronzeSync(Inputs(spark, folder).pages)

@@ -7,6 +7,7 @@ delivered twice repeats its row (same record_id). Arrival order is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,18 @@ from helpdesk_lake.functions.times import parse_clock_time, utc_offset_minutes
 from helpdesk_lake.operators import merge
 from helpdesk_lake.operators.conform import has_bronze_misfit, narrow_to_bronze
 from helpdesk_lake.operators.staging import flatten_ticket, list_as_json, stage_columns
+from helpdesk_lake.plans.bronze import sync_pages
+from helpdesk_lake.plans.loads import (
+    BRONZE_TABLE,
+    DOES_NOT_FIT,
+    LOADED,
+    NULL_KEY,
+    Loads,
+    SyncReport,
+    problems_by_run,
+    record_problems,
+    run_report,
+)
 from helpdesk_lake.schemas import (
     BRONZE_KEY,
     BRONZE_SCHEMA,
@@ -110,6 +123,34 @@ def bronze_from_feed(target: DataFrame, feed: DataFrame) -> DataFrame:
     return narrow_to_bronze(merge.upsert(target, batch, BRONZE_KEY, FEED_ORDER, columns=BRONZE_VALUE_COLUMNS))
 
 
+def sync_feed(store: TableStore, feed: DataFrame) -> SyncReport:
+    """Bring the stored bronze table in line with the delivered records of the given runs.
+
+    Only runs with new records are read; what they brought before is replaced. A run with an id that
+    is no integer, or a value that doesn't fit, brings nothing and is reported.
+    """
+    loads = Loads(store, "feed")
+    marks = {r["sync_id"]: str(r["mark"]) for r in feed.select("sync_id", "record_id").distinct().groupBy("sync_id").agg(
+        F.expr("bit_xor(xxhash64(record_id))").alias("mark")).collect()}
+    pending = loads.unknown(marks)
+    if not pending:
+        return loads.report()
+    staged = staged_feed(feed.where(F.col("sync_id").isin(pending))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = staged.groupBy("sync_id").agg(F.count_distinct("record_id").alias("records")).collect()
+        problems = problems_by_run(staged, record_problems())
+        found = []
+        for run, records in sorted(counts):
+            wrong = problems.get(run, [])
+            reasons = {p["reason"] for p in wrong}
+            outcome = next((reason for reason in (NULL_KEY, DOES_NOT_FIT) if reason in reasons), LOADED)
+            found.append({"sync_id": run, "outcome": outcome, "records": records, "problems": wrong,
+                          "omitted": [], "mark": marks[run]})
+        return loads.load(found, staged)
+    finally:
+        staged.unpersist()
+
+
 def feed_actions(target: DataFrame, feed: DataFrame) -> DataFrame:
     """Per distinct batch ticket: insert, update or unchanged against the target."""
     return merge.classify_against(target, latest_state(feed), BRONZE_KEY, BRONZE_VALUE_COLUMNS)
@@ -131,7 +172,7 @@ def tag_origin_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_timestamps_query(spark: SparkSession, folder: str) -> DataFrame:
     flat = flatten_feed(distinct_records(Inputs(spark, folder).feed))
-    return flat.select("record_id", *[parse_clock_time(F.col(c)).alias(c) for c in TIME_FIELDS])
+    return flat.select("record_id", *[parse_clock_time(c).alias(c) for c in TIME_FIELDS])
 
 
 def drop_utc_offset_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,14 +180,14 @@ def drop_utc_offset_query(spark: SparkSession, folder: str) -> DataFrame:
         F.col("raw").isNotNull()
     ).distinct()
     return raw.select(
-        "raw", parse_clock_time(F.col("raw")).alias("clock_time"),
+        "raw", parse_clock_time("raw").alias("clock_time"),
         utc_offset_minutes(F.col("raw")).alias("offset_minutes"),
     )
 
 
 def coerce_integers_query(spark: SparkSession, folder: str) -> DataFrame:
     flat = rename_if_present(flatten_feed(distinct_records(Inputs(spark, folder).feed)))
-    return flat.select("record_id", *[coerce_integer(F.col(c)).alias(c) for c in INTEGER_FIELDS])
+    return flat.select("record_id", *[coerce_integer(c).alias(c) for c in INTEGER_FIELDS])
 
 
 def list_to_text_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,28 +244,30 @@ def upsert_empty_batch_query(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the batch of a run that delivered nothing: the table stays as stored."""
     inputs = Inputs(spark, folder)
     store = new_store(spark, "feed-empty")
-    store.adopt("bronze_tickets", inputs.path("bronze_tickets"))
-    batch = inputs.feed.where(F.col("sync_id") == empty_run_id(inputs.feed))
-    write_feed_batch(store, batch)
-    return store.read("bronze_tickets")
-
-
-def write_feed_batch(store: TableStore, feed_batch: DataFrame, table: str = "bronze_tickets") -> dict:
-    """Upsert a feed batch into a stored table; an empty batch writes nothing."""
-    if feed_batch.isEmpty():
-        return {"inserted": 0, "updated": 0, "unchanged": 0, "written": False}
-    target = store.read(table)
-    counts = merge.change_counts(feed_actions(target, feed_batch)).first().asDict()
-    store.replace(table, bronze_from_feed(target, feed_batch))
-    return {**counts, "written": True}
+    store.adopt(BRONZE_TABLE, inputs.path("bronze_tickets"))
+    sync_feed(store, inputs.feed.where(F.col("sync_id") == empty_run_id(inputs.feed)))
+    return store.read(BRONZE_TABLE)
 
 
 def bronze_sync_from_feed_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every run of the feed to bronze; return the stored table."""
     inputs = Inputs(spark, folder)
     store = new_store(spark, "feed-sync")
-    store.adopt("bronze_tickets", inputs.path("bronze_tickets"))
-    store.replace("bronze_tickets", bronze_from_feed(store.read("bronze_tickets"), inputs.feed))
-    return store.read("bronze_tickets")
+    store.adopt(BRONZE_TABLE, inputs.path("bronze_tickets"))
+    sync_feed(store, inputs.feed)
+    return store.read(BRONZE_TABLE)
+
+
+def sync_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored reports of a sync of all landed pages and of one of the whole feed."""
+    inputs = Inputs(spark, folder)
+    reports = []
+    for label, sync, rows in (("report-pages", sync_pages, inputs.pages), ("report-feed", sync_feed, inputs.feed)):
+        store = new_store(spark, label)
+        store.adopt(BRONZE_TABLE, inputs.path("bronze_tickets"))
+        sync(store, rows)
+        reports.append(run_report(store))
+    return reports[0].unionByName(reports[1])
 
 
 def approx_distinct_tickets_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from helpdesk_lake.functions.literals import python_literal_to_json
 from helpdesk_lake.operators import merge
+from helpdesk_lake.operators.conform import bronze_misfit_checks
 from helpdesk_lake.schemas import BRONZE_KEY, BRONZE_SCHEMA, BRONZE_VALUE_COLUMNS, LIST_FIELDS, bronze_source_key
 from helpdesk_lake.sources.tables import TableStore, Version
 
@@ -37,6 +38,35 @@ HISTORY_SCHEMA = T.StructType([*BRONZE_SCHEMA.fields, *RUN_FIELDS, T.StructField
 COUNTS = {"inserted": merge.INSERT, "updated": merge.UPDATE, "unchanged": merge.UNCHANGED}
 
 
+NULL_KEY = "null_key"
+DOES_NOT_FIT = "does_not_fit"
+
+
+def problem(reason: str, name: Column, example: Column) -> Column:
+    """One reason why a record's run is rejected: the field concerned and its value or place."""
+    return F.struct(F.lit(reason).alias("reason"), name.alias("name"), example.alias("example"))
+
+
+def record_problems() -> Column:
+    """Why a staged record can't be loaded: its id is no integer, or values don't fit bronze."""
+    place = F.format_string("page %d, position %d", "page", "pos")
+    return F.concat(
+        F.array_compact(F.array(F.when(F.col(BRONZE_KEY).isNull(), problem(NULL_KEY, F.lit("id"), place)))),
+        F.transform(F.array_compact(F.array(*bronze_misfit_checks())),
+                    lambda v: problem(DOES_NOT_FIT, v["column_name"], v["value"])))
+
+
+def problems_by_run(staged: DataFrame, found: Column) -> dict[int, list[dict]]:
+    """Per run, each kind of problem with an example and the number of records; few rows, for the report."""
+    rows = staged.select("sync_id", "page", "pos", F.inline(found)).groupBy("sync_id", "reason", "name").agg(
+        F.min("example").alias("example"), F.count_distinct("page", "pos").alias("records"))
+    result: dict[int, list[dict]] = {}
+    for row in rows.orderBy("sync_id", "reason", "name").collect():
+        values = row.asDict()
+        result.setdefault(values.pop("sync_id"), []).append(values)
+    return result
+
+
 class SyncStopped(RuntimeError):
     """Raised when a sync is stopped on purpose at a named stage."""
 
@@ -64,13 +94,13 @@ def plain_list(text: Column) -> Column:
 def states(rows: DataFrame, partial: Iterable[str]) -> DataFrame:
     """The state of every ticket after each run, from what each run brought.
 
-    `rows` holds one row per record in HISTORY_SCHEMA's run and value columns, with `page` and `pos`.
-    Of a run, a ticket's last record counts. A column that the run doesn't have (its key is among
+    `rows` holds one row per record in HISTORY_SCHEMA's run and value columns, and `page`, `pos` and
+    `record_id` for their order. Of a run, a ticket's last record counts. A column that the run doesn't have (its key is among
     `omitted`) keeps its value; `partial` names the keys that any run omits. Rows without a run are
     what was stored before.
     """
     run = F.struct("sync_id", "source")
-    ticket = Window.partitionBy(BRONZE_KEY).orderBy(F.col("sync_id").asc_nulls_first(), "source", "page", "pos")
+    ticket = Window.partitionBy(BRONZE_KEY).orderBy(F.col("sync_id").asc_nulls_first(), "source", "page", "pos", "record_id")
     following = F.lead(run).over(ticket)
     rows = rows.withColumn("_next", following).where(F.col("_next").isNull() | ~F.col("_next").eqNullSafe(run))
     so_far = ticket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -118,7 +148,7 @@ class Loads:
         """Replace what the given runs brought so far by `records`, and store the report on them.
 
         `found` has one report per run with at least `sync_id`, `outcome`, `mark` and `omitted`;
-        `records` the bronze columns, `sync_id`, `page` and `pos` of all records of the loaded ones.
+        `records` the bronze columns, `sync_id`, `page`, `pos` and maybe `record_id` of their records.
         """
         before = [r["sync_id"] for r in found if self.runs.get(str(r["sync_id"]), {}).get("outcome") == LOADED]
         loaded = [r for r in found if r["outcome"] == LOADED]
@@ -155,8 +185,10 @@ class Loads:
                 [(int(run), r["omitted"]) for run, r in self.runs.items() if r["outcome"] == LOADED],
                 "sync_id bigint, omitted array<string>")
             rows = records.join(omitted, "sync_id").withColumn("source", F.lit(self.source))
+            if "record_id" not in rows.columns:
+                rows = rows.withColumn("record_id", F.lit(None))
             fields = T.StructType([*BRONZE_SCHEMA.fields, *RUN_FIELDS, T.StructField("page", T.IntegerType()),
-                                   T.StructField("pos", T.LongType())])
+                                   T.StructField("pos", T.IntegerType()), T.StructField("record_id", T.LongType())])
             rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
             # Stored first, so that records are parsed once and their parts are known.
             brought = store.write_parts(f"{self.table}_brought", rows, self.part())
@@ -182,7 +214,7 @@ class Loads:
         if brought:
             rows = rows.unionByName(store.read_parts(brought, fields), allowMissingColumns=True)
         else:
-            rows = rows.withColumns({"page": F.lit(None).cast("int"), "pos": F.lit(None).cast("bigint")})
+            rows = rows.withColumns({name: F.lit(None).cast("int") for name in ("page", "pos", "record_id")})
         partial = {key for runs in self.all_runs.values() for r in runs.values() if r["outcome"] == LOADED for key in r["omitted"]}
         # Neighbouring ids stay together, so each task writes few parts.
         written = store.write_parts(f"{self.table}_history", states(rows.repartitionByRange(BRONZE_KEY), partial), self.part())

@@ -26,8 +26,7 @@ def refresh_from_pages(store: TableStore, pages: DataFrame, directory: DataFrame
 def refresh_from_feed(store: TableStore, feed: DataFrame, directory: DataFrame,
                       options: SilverOptions = SilverOptions()):
     """Upsert the feed into stored bronze, then rebuild silver from it."""
-    bronze = store.read(BRONZE_TABLE)
-    store.replace(BRONZE_TABLE, feed_plan.bronze_from_feed(bronze, feed))
+    feed_plan.sync_feed(store, feed)
     return refresh(store, silver_fact_wide(store.read(BRONZE_TABLE), directory, options))
 
 

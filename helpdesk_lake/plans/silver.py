@@ -81,7 +81,7 @@ def silver_fact_wide(bronze: DataFrame, directory: DataFrame,
     rows = enrich.lookup_person(rows, directory, "id_pessoa_apoio", "_sup_nome", "_sup_dep")
     rows = enrich.lookup_person(rows, directory, "responsavel_id", "_asg_nome", "_asg_dep")
     sup = F.col("id_pessoa_apoio")
-    subject = coerce_integer(F.col("assunto_id"))
+    subject = coerce_integer("assunto_id")
     return rows.select(
         composite_key(F.col("id_chamado"), sup).alias("id_fato_chamado"),
         to_int32(F.col("id_chamado")).alias("id_chamado"),
@@ -126,7 +126,7 @@ class RefreshResult:
 
 def _fits_condition():
     checks = [F.length(name) > limit for name, limit in SILVER_MAX_CHARS.items()]
-    subject = coerce_integer(F.col("_assunto_id_text"))
+    subject = coerce_integer("_assunto_id_text")
     checks.append(F.col("_assunto_id_text").isNotNull()
                   & (to_int32(subject).isNull()))
     checks.append(F.col("_id_chamado_long").isNotNull() & F.col("id_chamado").isNull())

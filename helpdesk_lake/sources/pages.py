@@ -218,12 +218,8 @@ class PageScan:
 def scan_rows(records: DataFrame) -> DataFrame:
     """The narrow scan result: one row per (sync_id, page, pos)."""
     return (
-        records.select(
-            "sync_id", "page", "pos",
-            coerce_integer(record_id_text(F.col("record"))).alias("id_chamado"),
-            record_id_text(F.col("record")).alias("id_raw"),
-            "run_complete",
-        )
+        records.withColumn("id_raw", record_id_text(F.col("record")))
+        .select("sync_id", "page", "pos", coerce_integer("id_raw").alias("id_chamado"), "id_raw", "run_complete")
         .dropDuplicates(["sync_id", "page", "pos"])
     )
 
@@ -243,11 +239,7 @@ def page_failures(classified: DataFrame) -> DataFrame:
 def envelope_records(classified: DataFrame) -> DataFrame:
     """Every element of every good fetch, whatever its run or page number."""
     return (
-        explode_records(classified)
-        .select(
-            "fetch_id", "sync_id", "page", "pos",
-            coerce_integer(record_id_text(F.col("record"))).alias("id_chamado"),
-            record_id_text(F.col("record")).alias("id_raw"),
-        )
+        explode_records(classified).withColumn("id_raw", record_id_text(F.col("record")))
+        .select("fetch_id", "sync_id", "page", "pos", coerce_integer("id_raw").alias("id_chamado"), "id_raw")
         .dropDuplicates(["fetch_id", "pos"])
     )

@@ -2,59 +2,47 @@
 
 Pages arrive in landing order, which is not run order: a few pages land
 days after pages of later runs. Each micro-batch is landed idempotently
-(a replayed batch overwrites its own folder); then every run whose paging is
-complete given all pages landed so far, and that passes validation, is
-applied. Because the fold of runs into bronze depends only on the loaded runs
-and their fetches (the last run writing a column wins), bronze is re-derived
-from its base version and all loaded runs whenever either changes, and
-committed as a new version. The result after the last page equals the batch
-sync, however the input was split or wherever the job was restarted.
+(a replayed batch overwrites its own folder). Then the runs that got new pages
+are synced from all pages landed for them; other runs are neither read nor
+changed. As bronze follows from the loaded runs alone, the result after the
+last page equals the batch sync, however the input was split or wherever the
+job was restarted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from helpdesk_lake.operators.conform import narrow_to_bronze
-from helpdesk_lake.plans.bronze import BRONZE_TABLE, LOADED, BronzeSync, SyncOptions, fetch_marks
+from helpdesk_lake.plans.bronze import SyncOptions, sync_pages
+from helpdesk_lake.plans.loads import BRONZE_TABLE
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
 from helpdesk_lake.streaming.landing import LandedBatches, run_stream
 
+#: Files that a micro-batch takes, so that bronze is updated while input is left.
+MAX_FILES = 16
+
 
 class PageStreamSync:
-    """foreachBatch handler: land pages, then apply the runs that became loadable."""
+    """foreachBatch handler: land pages, then sync the runs that they belong to."""
 
     def __init__(self, store: TableStore, pages_schema, base_path: str):
         self.store = store
-        self.base_path = base_path
         self.landed = LandedBatches(store, "landed_pages", pages_schema)
-        store.adopt(BRONZE_TABLE, base_path, {"applied_runs": [], "base": base_path})
+        store.adopt(BRONZE_TABLE, base_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.landed.land(batch, batch_id)
-        sync = BronzeSync(self.landed.read(), SyncOptions())
-        runs = sync.outcomes().where(F.col("outcome") == LOADED).select("sync_id")
-        marks = {str(r["sync_id"]): r["mark"] for r in runs.join(fetch_marks(self.landed.read()), "sync_id").collect()}
-        current = self.store.current(BRONZE_TABLE)
-        if current is not None and current.info.get("fetch_marks", {}) == marks:
-            return
-        base = self.store.spark.read.parquet(self.base_path)
-        merged = narrow_to_bronze(sync.apply(base, runs))
-        self.store.replace(BRONZE_TABLE, merged, {
-            "applied_runs": sorted(map(int, marks)), "fetch_marks": marks, "base": self.base_path, "batch_id": batch_id,
-        })
+        if runs := self.landed.runs(batch_id):
+            sync_pages(self.store, self.landed.read(runs), SyncOptions(materialize=True))
 
 
 def stream_pages(spark: SparkSession, store: TableStore, folder: str, file_glob: str, base_path: str,
-                 max_files: int | None = None) -> None:
+                 max_files: int = MAX_FILES) -> None:
     """Stream the files of `folder` matching `file_glob`, oldest first."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    source = reader.parquet(folder)
+    source = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+              .option("maxFilesPerTrigger", max_files).parquet(folder))
     handler = PageStreamSync(store, schema, base_path)
     run_stream(spark, source, handler, f"{store.root}/_stream_checkpoint/pages")
 

@@ -3,53 +3,43 @@
 Feed records arrive by receive time, and about 1% arrive days late, after
 records of later runs; arrival order is (sync_id, page, pos), not receive
 time. A late record can also make its run fail validation. Each micro-batch
-is landed idempotently; whenever the landed feed changes, bronze is
-re-derived from its base version and all landed runs that pass validation,
-and committed as a new version, so the final state equals the batch feed
-upsert however the input was split and wherever the job was restarted.
+is landed idempotently; then only the runs that got records are synced, from
+all records landed for them, so the final state equals the batch feed upsert
+however the input was split and wherever the job was restarted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from helpdesk_lake.plans.bronze import BRONZE_TABLE
-from helpdesk_lake.plans.feed import bronze_from_feed
+from helpdesk_lake.plans.feed import sync_feed
+from helpdesk_lake.plans.loads import BRONZE_TABLE
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
+from helpdesk_lake.streaming.bronze_stream import MAX_FILES
 from helpdesk_lake.streaming.landing import LandedBatches, run_stream
 
 
 class FeedStreamSync:
-    """foreachBatch handler: land feed rows, then re-derive bronze from the landed runs."""
+    """foreachBatch handler: land feed rows, then sync the runs that they belong to."""
 
     def __init__(self, store: TableStore, feed_schema, base_path: str):
         self.store = store
-        self.base_path = base_path
         self.landed = LandedBatches(store, "landed_feed", feed_schema)
-        store.adopt(BRONZE_TABLE, base_path, {"landed_batches": -1, "base": base_path})
+        store.adopt(BRONZE_TABLE, base_path)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         self.landed.land(batch, batch_id)
-        current = self.store.current(BRONZE_TABLE)
-        if current is not None and current.info.get("landed_batches", -1) >= batch_id:
-            return
-        base = self.store.spark.read.parquet(self.base_path)
-        self.store.replace(BRONZE_TABLE, bronze_from_feed(base, self.landed.read()), {
-            "landed_batches": batch_id, "base": self.base_path,
-        })
+        if runs := self.landed.runs(batch_id):
+            sync_feed(self.store, self.landed.read(runs))
 
 
 def stream_feed(spark: SparkSession, store: TableStore, folder: str, file_glob: str,
-                base_path: str, max_files: int | None = None) -> None:
+                base_path: str, max_files: int = MAX_FILES) -> None:
     """Stream the files of `folder` matching `file_glob`, oldest first."""
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    source = reader.parquet(folder)
+    source = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+              .option("maxFilesPerTrigger", max_files).parquet(folder))
     handler = FeedStreamSync(store, schema, base_path)
     run_stream(spark, source, handler, f"{store.root}/_stream_checkpoint/feed")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from helpdesk_lake.sources.tables import TableStore
@@ -18,17 +20,22 @@ class LandedBatches:
         self.path = f"{store.root}/{name}"
         self.schema = schema
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:012d}"
+
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
-
-    def read(self) -> DataFrame:
-        spark = self.store.spark
-        try:
-            return spark.read.schema(self.schema).parquet(self.path).drop("batch")
-        except Exception as err:  # nothing landed yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], self.schema)
-            raise
+        """Store a batch, one folder per run, so that a run is read without the others."""
+        batch.write.mode("overwrite").partitionBy("sync_id").parquet(self._folder(batch_id))
+
+    def runs(self, batch_id: int) -> list[int]:
+        """The runs that a landed batch holds rows of."""
+        files = self.store.spark.read.schema(self.schema).parquet(self._folder(batch_id)).inputFiles()
+        return sorted({int(re.search("/sync_id=([^/]+)/", file)[1]) for file in files})
+
+    def read(self, runs: list[int]) -> DataFrame:
+        """All rows landed for the given runs."""
+        landed = self.store.spark.read.schema(self.schema).parquet(self.path)
+        return landed.where(F.col("sync_id").isin(runs)).select(*self.schema.names)
 
 
 def run_stream(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None],

@@ -17,6 +17,15 @@ def test_integers(spark):
     assert _one(spark, values, coerce_integer) == [12, 12, 100, 8, None, None, None, 3000000000, None, None]
 
 
+def test_integers_by_digits_and_exponent(spark):
+    cases = {"0.0000000000000000001e19": 1, "\x0012": None, "\t-12.50e+1\n": -125, "1.5e0": None, "9223372036854775807": 2**63 - 1,
+             "9223372036854775808": None, "-9223372036854775808.0": -2**63, "+.0": 0, ".": None, "1 2": None, "0e" + "9" * 30: 0,
+             "1e-" + "9" * 30: None, "1" + "0" * 40 + "e-40": 1, "٣": None, "12e": None}
+    assert dict(zip(cases, _one(spark, cases, coerce_integer), strict=True)) == cases
+    named = spark.createDataFrame([(v,) for v in cases], "v string").select("v", coerce_integer("v").alias("n"))
+    assert {r["v"]: r["n"] for r in named.collect()} == cases
+
+
 def test_clock_times_keep_written_time(spark):
     values = ["2024-03-01T23:30:00-03:00", "2024-03-01T23:30:00.987Z", "n/a", "", "2024-02-30T00:00:00Z",
               "01/03/2024 23:30", "2024-03-01", None]
