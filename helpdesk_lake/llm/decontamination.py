@@ -90,6 +90,11 @@ def pair(before: np.ndarray | None, word: np.ndarray, bits: int) -> np.ndarray:
     return (mix(both) >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def shared_tables(items: list[tuple], window: int) -> list[dict]:
+    """The tables as plain arrays and lists, which executors can read without this package installed."""
+    return [vars(table) for table in build_patterns(items, window)]
+
+
 def build_patterns(items: list[tuple], window: int) -> list[Patterns]:
     """Tables for (item id, text) pairs: one for full windows, one for each shorter item length."""
     by_length: dict[int, tuple[list, list]] = {}
@@ -121,10 +126,10 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     found = docs.drop("n_words", "hits")
     for k in range(passes):
         chosen = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
-        tables = docs.sparkSession.sparkContext.broadcast(build_patterns(chosen, window))
+        tables = docs.sparkSession.sparkContext.broadcast(shared_tables(chosen, window))
 
         def search(batch: pa.RecordBatch, tables=tables) -> list[pa.Array]:
-            return _search(batch.column("text"), tables.value)
+            return _search(batch.column("text"), [Patterns(**table) for table in tables.value])
 
         found = append(found, search, f"n_words bigint, {HITS.replace('hits', f'_hits{k}', 1)}")
     parts = [f"_hits{k}" for k in range(passes)]

@@ -37,12 +37,21 @@ HEADER_WORDS = re.compile(r"(?<![a-z])header(?![a-z])", re.I)
 #: Elements that hold text, however short, and the characters from which a block with punctuation is text anywhere.
 TEXT = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption".split())
 SENTENCE = 40
+#: What a marked part of an article may not be, however much it reads like text.
+FOREIGN_WORDS = re.compile(
+    r"(?<![a-z])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|consent|notices?|popup|modal|"
+    r"comments?|disqus|respond|replies|newsletter|subscribe)(?![a-z])", re.I)
+#: A closing line of the site rather than of a text.
+IMPRINT = re.compile(r"(?:©|\(c\)|copyright\b)", re.I)
+#: Open elements that are told apart; deeper ones count as text of the last.
+DEEPEST = 128
 #: Elements that end where one of the same group begins.
 SIBLINGS = {name: group for group in ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for name in group}
 
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^>]*+>|"
-    r"<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^<>]*+>.*?(?:</(?P=hidden)\s*>|\Z)|<[!?][^<>]*+>|"
+    r"<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>(?:"
+    r"=\s*\"(?:[^\"<]|<(?!/?[a-z][^\"<>]*>))*+\"|=\s*'(?:[^'<]|<(?!/?[a-z][^'<>]*>))*+'|[^<>])*+)>", re.I | re.S)
 _MARKS = re.compile(r"(?:\b(?:class|id|role)\s*=\s*)(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
@@ -50,7 +59,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
     """The page's blocks in order: path of element names, whether it is furniture, and clean text."""
     # Open elements: name, whether furniture by name, and the marked elements around them by number.
-    found, stack, pieces, at, marked, titled = [], [], [], 0, 0, set()
+    found, stack, pieces, at, marked, titled, parts, deeper = [], [], [], 0, 0, set(), set(), 0
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(pieces)).split()):
@@ -67,26 +76,33 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
         if not name or name in INLINE or name == "br":
             continue
         flush()
-        if tag["end"]:
+        if deeper and name not in VOID:
+            deeper += -1 if tag["end"] else 1
+        elif tag["end"]:
             if any(name == n for n, _, _ in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name not in VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(name, ())):
                 stack.pop()
+            if len(stack) == DEEPEST:
+                deeper = 1
+                continue
             inside = any(n in ("article", "main") for n, _, _ in stack)
             _, furniture, marks = stack[-1] if stack else ("", False, ())
             furniture = furniture or name in FURNITURE or (name == "header" and not inside)
             if name in ("article", "main"):
                 marks = marks if inside else ()
             elif name not in ("html", "body") and (name == "form" or _is_marked(tag["rest"], inside)):
+                if inside and name != "form" and not any(FOREIGN_WORDS.search(v) for v in _MARKS.findall(tag["rest"])):
+                    parts.add(marked)
                 marks, marked = (*marks, marked), marked + 1
             if name in ("h1", "main"):
                 titled.update(marks)
             stack.append((name, furniture, marks))
     pieces.append(page[at:])
     flush()
-    cleared = _cleared(found, titled)
+    cleared = _cleared(found, titled) | _readable(found, parts)
     return [(path, furniture or not cleared.issuperset(marks), text) for path, furniture, marks, text in found]
 
 
@@ -114,6 +130,15 @@ def _cleared(found: list[tuple[tuple[str, ...], bool, tuple[int, ...], str]], ti
     return cleared
 
 
+def _readable(found: list[tuple[tuple[str, ...], bool, tuple[int, ...], str]], parts: set[int]) -> set[int]:
+    """Those of the given marked parts of an article that are text for the most part."""
+    balance = dict.fromkeys(parts, 0)
+    for path, _, marks, text in found:
+        for mark in parts.intersection(marks) if parts else ():
+            balance[mark] += len(text) if _is_text(path, text) else -len(text)
+    return {mark for mark, more in balance.items() if more > 0}
+
+
 def content_container(found: list[tuple[tuple[str, ...], bool, str]]) -> tuple[str, ...]:
     """Path of the element that holds the blocks with high tag-path ratios and the text around them."""
     totals: dict[tuple[str, ...], list[float]] = {}
@@ -160,8 +185,13 @@ def main_text(page: str | None) -> str:
     if all(furniture for _, furniture, _ in found):
         return ""
     container = content_container(found)
-    return "\n\n".join(text for path, furniture, text in found
-                       if not furniture and path[:len(container)] == container)
+    kept = [(path, text) for path, furniture, text in found if not furniture and path[:len(container)] == container]
+    if not {"article", "main"}.intersection(container):  # nothing tells where the text ends but the text
+        first = next((i for i, block in enumerate(kept) if _is_text(*block)), 0)
+        last = next((i for i in range(len(kept), 0, -1) if _is_text(*kept[i - 1]) and not IMPRINT.match(kept[i - 1][1])),
+                    len(kept))
+        kept = kept[first:last]
+    return "\n\n".join(text for _, text in kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, most_segments:
     """Fit a model on labelled documents.
 
     `labels` has `doc_id` and `toxic` (0 or 1; other rows are ignored). At most `sample` toxic and
-    twice as many ordinary documents are used, chosen by a hash of their id. Without labelled
+    twice as many ordinary documents are used, chosen by a hash of their id. A text with both labels is
+    toxic. Without labelled
     texts of both classes the model scores everything 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -154,8 +155,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 4000, most_segments:
     chosen = [labels.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
               for k, n in ((1, sample), (0, 2 * sample))]
     texts = (docs.select("doc_id", "text").where("length(text) > 0")
-             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("text", "toxic")
-             .dropDuplicates(["text"]))
+             .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")))
     texts = append(texts, least_phrases, "first bigint, second bigint")
     for least in ("first", "second"):  # near copies would pass one text's own words off as typical of its class
         texts = texts.dropDuplicates([least, "toxic"])

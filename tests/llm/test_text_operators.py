@@ -1,5 +1,7 @@
 """Text operators on small made-up rows, compared with plain Python."""
 
+import pickle
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def test_benchmark_windows_match_brute_force(spark, make_docs, words):
     assert decontamination.find_items(docs.limit(0), items.limit(0)).count() == 0
 
 
+def test_benchmark_tables_need_no_package(words):
+    tables = decontamination.shared_tables([(1, " ".join(words(1, 14))), (2, "two words")], 10)
+    assert len(tables) == 2 and b"helpdesk_lake" not in pickle.dumps(tables)
+
+
 def test_near_lines_match_edit_distance(make_docs):
     base = "A line that many texts share, ä word for word."
     texts = [base, base.replace("many", "mAny"), base.replace("many", "any"), base.replace("ä", "ö") + "\nshort",
@@ -177,3 +184,34 @@ def test_toxicity_on_held_out_texts(spark, make_docs, words):
     assert sum(right) >= 57 and all(0 <= s <= 1 for s in scored.values()) and scored[240] < 0.5 and scored[241] < 0.5
     nothing = toxicity.train(docs, labels.limit(0))
     assert {r["score"] for r in toxicity.score(docs, nothing).collect()} == {0.0}
+
+
+MENU = "<div>Home News Contact</div>"
+PARTS = ["A title", "The first paragraph, which says something.", "Another one. It says more, at some length."]
+
+
+def _page(*parts):
+    return f"<html><body>{''.join(parts)}</body></html>"
+
+
+def test_pages_of_plain_elements_lose_menu_and_footer():
+    body = f"<div><h1>{PARTS[0]}</h1><div>{PARTS[1]}</div><div>{PARTS[2]}</div></div>"
+    for foot in ("Imprint Privacy", "© 2024 Example Ltd. All rights reserved, everywhere."):
+        assert main_text.main_text(_page(MENU, body, f"<div>{foot}</div>")) == "\n\n".join(PARTS)
+
+
+@pytest.mark.parametrize("name", ["search", "related-work", "navigation"])
+def test_sections_of_an_article_stay_whatever_their_id(name):
+    text = main_text.main_text(_page(
+        f"<article><h1>{PARTS[0]}</h1><p>{PARTS[1]}</p><section id={name}><h2>More</h2><p>{PARTS[2]}</p></section>",
+        f"<ul class={name}><li>One link</li><li>Other link</li></ul><section id=comments><p>{PARTS[1]}</p></section></article>"))
+    assert text == "\n\n".join([*PARTS[:2], "More", PARTS[2]])
+
+
+def test_broken_markup_is_removed_in_little_time():
+    assert main_text.main_text(_page(f'<article><p title="open>{PARTS[1]}</p><p>{PARTS[2]}</p></article>')) == "\n\n".join(PARTS[1:])
+    assert main_text.main_text(_page(f'<article><p title="a < b > c">{PARTS[1]}</p></article>')) == PARTS[1]
+    start = time.process_time()
+    for piece in ("<a ", "<script ", "<div>text, and more. ", '<p title="', "<!", "<div class=ad>", "</div>"):
+        main_text.main_text(f"<article><p>{PARTS[1]}</p></article>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 60
