@@ -43,4 +43,4 @@ def fits_int32(c: Column) -> Column:
 
 def to_int32(c: Column) -> Column:
     """Narrow a BIGINT to INT, NULL when it does not fit."""
-    return F.when(c.between(INT32_MIN, INT32_MAX), c.cast("int"))
+    return c.try_cast("int")

@@ -24,7 +24,8 @@ def service_levels(tickets: DataFrame) -> DataFrame:
 
     Times are clock times and are subtracted as written. A ticket without an agreed time is never late.
     """
-    seconds = F.timestamp_diff("MICROSECOND", F.col("aberto"), F.col("resolvido")) / 1e6
+    # Subtracting the times themselves involves no time zone.
+    seconds = F.expr("CAST(resolvido - aberto AS DECIMAL(30, 6))").cast("double")
     return tickets.groupBy(F.trunc("aberto", "month").alias("month"), "unidade_id").agg(
         F.count("*").alias("tickets"), F.count("resolvido").alias("resolved"),
         F.count_if(F.col("resolvido") > F.col("resolverEstipulado")).alias("late"),

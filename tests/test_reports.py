@@ -25,6 +25,18 @@ def test_department_workload_counts_each_ticket_once(spark, tables):
     assert got == {key: (len(tickets), len(people - {None})) for key, (tickets, people) in want.items()}
 
 
+def test_hours_ignore_the_clock_changes_of_the_session(spark):
+    row = spark.sql("""SELECT timestamp_ntz'2024-03-10 02:30:00' AS aberto, timestamp_ntz'2024-03-10 05:30:00' AS resolvido,
+                       timestamp_ntz'2024-03-10 05:30:00' AS resolverEstipulado, 1 AS unidade_id""")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = reports.service_levels(row).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (found["median_hours"], found["resolved"], found["late"]) == (3.0, 1, 0)
+
+
 def test_history_holds_the_table_as_of_any_run(spark, tables):
     inputs = Inputs(spark, tables)
     states = history.ticket_history(inputs.bronze, inputs.feed).cache()
