@@ -137,6 +137,16 @@ def _fits_condition():
     return bad
 
 
+def check_fact(wide: DataFrame) -> list[str]:
+    """What keeps rows of `silver_fact_wide` from being stored: values that don't fit, NULL or repeated keys."""
+    counts = wide.agg(F.count_if(_fits_condition()).alias("misfit"), F.count_if(F.col(SILVER_KEY).isNull()).alias("null")).first()
+    problems = [f"{counts['misfit']} rows hold values that do not fit"] if counts["misfit"] else []
+    problems += [f"{counts['null']} rows have a NULL key"] if counts["null"] else []
+    if not fact_key_collisions(wide).where(F.col(SILVER_KEY).isNotNull()).isEmpty():
+        problems.append("repeated fact keys")
+    return problems
+
+
 def refresh(store: TableStore, wide: DataFrame, table: str = SILVER_TABLE) -> RefreshResult:
     """Validate a freshly computed fact and swap it in whole, or keep the old table.
 
