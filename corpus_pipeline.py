@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from helpdesk_lake.llm import decontamination, lines, mixing, similar, toxicity
 from helpdesk_lake.session import Inputs, shared_folder
@@ -18,8 +17,8 @@ from helpdesk_lake.session import Inputs, shared_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model learnt from the labelled ones doesn't call toxic."""
     model = toxicity.train(docs, Inputs(spark, sf_dir).table("labels").where(~toxicity.held_out()))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # documents may have a score of their own
-    return toxicity.score(rows, model).where("score < 0.5").select("row.*")
+    scored = toxicity.score(docs.withColumnRenamed("score", "own_score"), model).where("score < 0.5")
+    return scored.drop("score").withColumnRenamed("own_score", "score").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
