@@ -34,6 +34,23 @@ def ticket_history(bronze: DataFrame, feed: DataFrame) -> DataFrame:
         *BRONZE_SCHEMA.names, "from_sync", "to_sync")
 
 
+def status_flow(states: DataFrame) -> DataFrame:
+    """How often tickets moved from one status to another, and how many tickets did, from `ticket_history`.
+
+    Statuses are compared from one known state to the next; no status is a status of its own.
+    """
+    ticket = Window.partitionBy(BRONZE_KEY).orderBy(F.col("from_sync").asc_nulls_first())
+    moves = (states.select(BRONZE_KEY, F.lag(F.struct("situacao")).over(ticket).alias("before"), "situacao")
+             .where("before IS NOT NULL AND NOT before.situacao <=> situacao")
+             .select(BRONZE_KEY, F.col("before.situacao").alias("from_situacao"), F.col("situacao").alias("to_situacao")))
+    return (moves.groupBy(BRONZE_KEY, "from_situacao", "to_situacao").agg(F.count("*").alias("moves"))
+            .groupBy("from_situacao", "to_situacao").agg(F.sum("moves").alias("moves"), F.count("*").alias("tickets")))
+
+
 def ticket_history_query(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return ticket_history(inputs.bronze, inputs.feed)
+
+
+def status_flow_query(spark: SparkSession, folder: str) -> DataFrame:
+    return status_flow(ticket_history_query(spark, folder))

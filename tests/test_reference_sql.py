@@ -18,6 +18,7 @@ QUERIES = {
     "flatten_structs": feed.flatten_structs_query,
     "table_scan": bronze.table_scan_query,
     "service_levels": reports.service_levels_query,
+    "ticket_backlog": reports.ticket_backlog_query,
 }
 TABLES = ["bronze_tickets", "people_directory", "ticket_feed", "ticket_pages"]
 

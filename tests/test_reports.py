@@ -1,9 +1,12 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+from statistics import mean, median
 
+import pytest
 from pyspark.sql import functions as F
 
-from helpdesk_lake.plans import history, reports, silver
+from helpdesk_lake.plans import duplicates, history, reports, silver
 from helpdesk_lake.plans.feed import bronze_from_feed
+from helpdesk_lake.plans.silver_steps import explode_outer
 from helpdesk_lake.session import Inputs
 
 LISTS = ("apoio", "etiqueta")
@@ -49,3 +52,83 @@ def test_history_holds_the_table_as_of_any_run(spark, tables):
         assert got == want
     assert states.where("to_sync <= from_sync").count() == 0
     states.unpersist()
+
+
+def originals(rows):
+    """Compares every ticket with every other."""
+    found = {}
+    rows = [r for r in rows if r["aberto"] and r["solicitante_id"] is not None and (r["titulo"] or "").strip()]
+    groups = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["aberto"], r["id_chamado"])):
+        earlier = groups[r["solicitante_id"], r["titulo"].strip().casefold()]
+        still_open = [o["id_chamado"] for o in earlier if o["resolvido"] is None or o["resolvido"] > r["aberto"]]
+        if still_open:
+            found[r["id_chamado"]] = still_open[0]
+        earlier.append(r)
+    return found
+
+
+def test_duplicates_match_a_comparison_of_all_pairs(spark, tables):
+    tickets = Inputs(spark, tables).bronze
+    # Few requesters and titles, so that many tickets repeat others.
+    crowded = tickets.withColumns({"solicitante_id": F.col("solicitante_id") % 3,
+                                   "titulo": F.when(F.col("id_chamado") % 4 > 0, F.concat(
+                                       F.lit(" Stra"), F.when(F.col("id_chamado") % 2 == 0, "ß").otherwise("SS"),
+                                       F.lit("e "))).otherwise(F.col("titulo"))})
+    for rows in (tickets, crowded):
+        got = [tuple(r) for r in duplicates.duplicate_tickets(rows).collect()]
+        assert len(got) == len(dict(got))
+        assert dict(got) == originals(rows.collect())
+    assert got
+
+
+def test_a_ticket_opened_when_another_is_resolved_is_no_duplicate(spark):
+    rows = spark.sql("""SELECT id AS id_chamado, 5 AS solicitante_id, 'Printer' AS titulo, CAST(o AS TIMESTAMP_NTZ) AS aberto,
+        CAST(r AS TIMESTAMP_NTZ) AS resolvido FROM VALUES (1L, '2024-01-01 08:00', '2024-01-03 09:00'),
+        (2L, '2024-01-03 09:00', '2024-01-03 10:00'), (3L, '2024-01-03 08:59', NULL), (4L, '2024-01-03 08:59', NULL),
+        (5L, '2024-02-01 08:00', '2024-01-01 07:00') t(id, o, r)""")
+    assert dict(map(tuple, duplicates.duplicate_tickets(rows).collect())) == {2: 3, 3: 1, 4: 1, 5: 3}
+    assert duplicates.duplicate_tickets(rows.limit(0)).count() == 0
+
+
+def test_scorecard_matches_plain_python(spark, tables):
+    tickets = Inputs(spark, tables).bronze
+    groups = defaultdict(list)
+    for r in tickets.collect():
+        groups[r["aberto"] and r["aberto"].date().replace(day=1), r["responsavel_id"]].append(r)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.assignee_scorecard(tickets).collect()}
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        hours = [(r["primeiraInteracao"] - r["aberto"]).total_seconds() / 3600 for r in rows
+                 if r["primeiraInteracao"] and r["aberto"]]
+        notes = [float(r["avaliacaoNota"]) for r in rows if (r["avaliacaoNota"] or "").strip().replace(".", "").isdigit()]
+        notes = [n for n in notes if n == int(n)]
+        assert got[key] == (len(rows), pytest.approx(median(hours)) if hours else None, len(notes),
+                            pytest.approx(mean(notes)) if notes else None)
+
+
+def test_missing_people_match_plain_python_and_vanish_once_entered(spark, tables):
+    inputs = Inputs(spark, tables)
+    # Leave half of the directory out, so that many people are missing.
+    directory = inputs.directory.where("id_pessoa % 2 = 0")
+    known = {r[0] for r in directory.select("id_pessoa").collect()} | {None, 1, 41}
+    named = {(r["id_chamado"], r[f"{role}_id"], r[f"{role}_nome"]) for r in inputs.bronze.collect()
+             for role in ("solicitante", "responsavel")}
+    named |= {(r[0], r[2], r[3]) for r in explode_outer(inputs.bronze).collect()}
+    tickets, names = defaultdict(set), defaultdict(Counter)
+    for ticket, person, name in named:
+        if person not in known:
+            tickets[person].add(ticket)
+            names[person][name] += bool(name and name.strip())
+    want = {(p, min(((-n, name.encode(), name) for name, n in names[p].items() if n), default=[None])[-1], len(tickets[p]))
+            for p in tickets}
+    found = reports.missing_people(inputs.bronze, directory)
+    assert {tuple(r) for r in found.collect()} == want and want
+    assert reports.missing_people(inputs.bronze, directory.select("id_pessoa").union(found.select("id_pessoa"))).count() == 0
+
+
+def test_status_flow_follows_each_ticket(spark):
+    states = spark.createDataFrame(
+        [(1, None, 1), (1, 10, 3), (1, 11, 1), (1, 12, 3), (1, 13, 3), (2, 10, None), (2, 12, 3), (3, 12, 2), (4, None, 1),
+         (4, 11, 3)], "id_chamado bigint, from_sync bigint, situacao int")
+    assert {tuple(r) for r in history.status_flow(states).collect()} == {(1, 3, 3, 2), (3, 1, 1, 1), (None, 3, 1, 1)}
