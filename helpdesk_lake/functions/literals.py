@@ -31,6 +31,16 @@ _ESCAPE_DOUBLE = r'(?s)\G((?:[^\\"]|\\.)*+)"'
 # Python `\xNN` escapes become JSON `\u00NN`.
 _HEX_ESCAPE = r"\G((?:[^\\]|\\[^x])*+)\\x([0-9a-fA-F]{2})"
 
+# A JSON number that a parser writes differently (with a fraction or exponent, -0, or very long), and all that
+# may stand before it: strings, other words and signs.
+_REWRITTEN = (r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)|-0|-?[1-9][0-9]{18,}+)"
+              r"(?![\w.+-])")
+_NEXT_REWRITTEN = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\w.+-]++|(?!{_REWRITTEN})[\w.+-]++)*+)({_REWRITTEN})'
+# Unicode keeps this code point for internal use, so texts don't hold it.
+_MARK = "\ufdd0"
+# What takes the marks out again, inside JSON text first.
+_MARKED = (f'"{_MARK}', f'{_MARK}"', _MARK)
+
 _KEYWORDS = {"True": "true", "False": "false", "None": "null"}
 _JSON_SPACE = " \t\r\n"
 
@@ -96,11 +106,28 @@ def is_single_value(text: Column) -> Column:
     return (state["closes"] == 1) & ~state["junk"] & (state["depth"] == 0)
 
 
+def keep_number_text(json_text: Column) -> Column:
+    """JSON text where numbers such as `12.0`, `1.50` and `1e2` are marked strings.
+
+    Parsing them as numbers would lose how they are written. Read texts of the parsed
+    value with `variant_text`, which takes the marks out again.
+    """
+    return F.regexp_replace(json_text, _NEXT_REWRITTEN, f'$1"{_MARK}$2{_MARK}"')
+
+
+def variant_text_sql(column: str, path: str) -> str:
+    """`variant_text` as SQL, which Spark plans faster where a table takes many fields."""
+    text = f"try_variant_get({column}, '{path}', 'string')"
+    for marked in _MARKED:
+        text = f"replace({text}, '{marked}', '')"
+    return text
+
+
 def parse_json_list(json_text: Column) -> Column:
     """ARRAY<VARIANT> of a text holding exactly one JSON array, else NULL."""
     return F.when(
         is_single_value(json_text),
-        F.try_variant_get(F.try_parse_json(json_text), "$", "array<variant>"),
+        F.try_variant_get(F.try_parse_json(keep_number_text(json_text)), "$", "array<variant>"),
     )
 
 
@@ -130,7 +157,7 @@ def parse_json_object_steps(text: Column) -> dict[str, Column]:
     wrapped = F.col("_wrapped")
     return {
         "_trimmed": F.btrim(text, F.lit(_JSON_SPACE)),
-        "_wrapped": F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))),
+        "_wrapped": F.try_parse_json(F.concat(F.lit("["), keep_number_text(trimmed), F.lit("]"))),
         "_object": F.when(
             wrapped.isNotNull()
             & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
@@ -141,8 +168,11 @@ def parse_json_object_steps(text: Column) -> dict[str, Column]:
 
 
 def variant_text(v: Column, path: str) -> Column:
-    """Text of a JSON value: a string's content, a literal's text, JSON for containers."""
-    return F.try_variant_get(v, path, "string")
+    """Text at a path of a parsed value: a string's content, a number as written, JSON for containers."""
+    text = F.try_variant_get(v, path, "string")
+    for marked in _MARKED:
+        text = F.replace(text, F.lit(marked), F.lit(""))
+    return text
 
 
 def variant_kind(v: Column) -> Column:

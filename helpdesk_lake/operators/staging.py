@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from helpdesk_lake.functions.literals import variant_text_sql
 from helpdesk_lake.functions.numbers import coerce_integer
 from helpdesk_lake.functions.times import parse_clock_time
 from helpdesk_lake.schemas import (
@@ -45,7 +46,7 @@ def normalize_record(record: str) -> list[Column]:
     """
     paths = {name: name for name in (*SCALAR_FIELDS, *LIST_FIELDS)}
     paths |= {f"{parent}_{key}": f"{parent}.{key}" for parent in OBJECT_FIELDS for key in OBJECT_KEYS}
-    return [F.expr(f"try_variant_get({record}, '$.{paths[name]}', 'string') AS {name}") for name in FLAT_FIELDS]
+    return [F.expr(f"{variant_text_sql(record, f'$.{paths[name]}')} AS {name}") for name in FLAT_FIELDS]
 
 
 def flatten_ticket(ticket: str = "ticket") -> list[Column]:

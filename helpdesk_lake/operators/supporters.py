@@ -18,6 +18,7 @@ from helpdesk_lake.functions.literals import (
     literal_list,
     parse_json_list,
     variant_kind,
+    variant_text,
 )
 from helpdesk_lake.functions.numbers import coerce_integer, to_int32
 from helpdesk_lake.functions.text import name_class
@@ -40,15 +41,12 @@ def readable(apoio: Column, repair: str = QUOTE_AWARE) -> Column:
 
 
 def _person_id(e: Column, key: str) -> Column:
-    return to_int32(coerce_integer(F.try_variant_get(e, f"$.{key}.id", "string")))
+    return to_int32(coerce_integer(variant_text(e, f"$.{key}.id")))
 
 
 def _person_name(e: Column, key: str) -> Column:
     name = F.try_variant_get(e, f"$.{key}.nome", "variant")
-    return F.when(
-        variant_kind(name).isin("string", "number"),
-        F.try_variant_get(e, f"$.{key}.nome", "string"),
-    )
+    return F.when(variant_kind(name).isin("string", "number"), variant_text(e, f"$.{key}.nome"))
 
 
 def typed_supporters(lst: Column, person_key: str = SUPPORTER_PERSON_KEY) -> Column:

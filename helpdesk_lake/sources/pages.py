@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helpdesk_lake.functions.literals import parse_json_object_steps
+from helpdesk_lake.functions.literals import parse_json_object_steps, variant_text
 from helpdesk_lake.functions.numbers import coerce_integer
 
 GOOD = "good"
@@ -163,7 +163,7 @@ def explode_records(classified: DataFrame) -> DataFrame:
 
 def record_id_text(record: Column) -> Column:
     """The record's id as text: a string's content or a number's literal."""
-    return F.try_variant_get(record, "$.id", "string")
+    return variant_text(record, "$.id")
 
 
 def record_keys(record: Column) -> Column:

@@ -1,10 +1,12 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from helpdesk_lake.functions import coerce_integer, parse_clock_time, utc_offset_minutes
 from helpdesk_lake.functions.labels import composite_key, decode_status
 from helpdesk_lake.functions.literals import legacy_literal_repair, literal_list, parse_json_list
+from helpdesk_lake.plans import scans, silver_steps
 
 
 def _one(spark, values, expr, dtype="string"):
@@ -73,3 +75,29 @@ def test_status_and_key(spark):
         "NOVO CHAMADO", "CONCLUÍDO", "AGUARDANDO RESPONSÁVEL", "SITUAÇÃO DESCONHECIDA", "SITUAÇÃO DESCONHECIDA"]
     df = spark.createDataFrame([(101, 30), (102, None), (103, -5)], "t bigint, p int")
     assert [r[0] for r in df.select(composite_key(F.col("t"), F.col("p"))).collect()] == ["101-30", "102-0", "103--5"]
+
+
+def test_numbers_keep_the_way_they_are_written(spark):
+    numbers = ["12.0", "1.50", "1e2", "-0", "-3.10E-4", "7", "12345678901234567890123456789012345678901234567890"]
+    title = 'at 1.50, "2e3": [4.0] \\ '
+    records = [f'{{"id": {n}, "titulo": {json.dumps(title)}, "avaliacaoNota":{n},"unidade": {{"id":{n} }},'
+               f' "apoio": [{{"pessoa": {{"id": 8.0, "nome": {n}}}}}, "{n}"]}}' for n in numbers]
+
+    def pages(body):
+        return spark.createDataFrame(
+            [(1, 5, 0, 200, body), (2, 5, 1, 200, "{}")],
+            "fetch_id bigint, sync_id bigint, page int, http_status int, body string").selectExpr(
+                "*", "'start=0' AS request_query", "current_timestamp() AS landed_at")
+
+    body = f'{{"data": [{", ".join(records)}], "took": 0.25}}'
+    assert [r["id_raw"] for r in scans.paged_scan(pages(body)).orderBy("pos").collect()] == numbers
+    for row, number in zip(scans.normalize_missing(pages(body)).orderBy("pos").collect(), numbers, strict=True):
+        assert (row["id"], row["avaliacaoNota"], row["unidade_id"], row["titulo"]) == (number, number, number, title)
+        assert json.loads(row["apoio"]) == [{"pessoa": {"id": 8.0, "nome": json.loads(number)}}, number]
+    # What is no JSON number stays unreadable.
+    assert [scans.paged_scan(pages(f'{{"data": [{{"id": {n}}}]}}')).count() for n in ("01.5", "1.5.6", "1.", "+1.5", "1.5x")] == [0] * 5
+
+    lists = spark.createDataFrame([(i, f"[{{'pessoa': {{'id': 8.0, 'nome': {n}}}}}]") for i, n in enumerate(numbers)],
+                                  "id_chamado bigint, apoio string")
+    assert [tuple(r)[2:] for r in silver_steps.json_path_typed(lists).orderBy("id_chamado").collect()] == [
+        (8, n) for n in numbers]
