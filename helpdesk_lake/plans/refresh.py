@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from helpdesk_lake.plans import feed as feed_plan
 from helpdesk_lake.plans.bronze import BRONZE_TABLE, SyncOptions, sync_pages
-from helpdesk_lake.plans.silver import SilverOptions, refresh, silver_fact_wide
+from helpdesk_lake.plans.silver import SilverOptions, rebuild
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
 
@@ -19,15 +19,14 @@ def refresh_from_pages(store: TableStore, pages: DataFrame, directory: DataFrame
     version as read back; a bronze failure raises before silver is touched.
     """
     report = sync_pages(store, pages, SyncOptions(materialize=True))
-    bronze = store.read(BRONZE_TABLE)
-    return report, refresh(store, silver_fact_wide(bronze, directory, options))
+    return report, rebuild(store, store.read(BRONZE_TABLE), directory, options)
 
 
 def refresh_from_feed(store: TableStore, feed: DataFrame, directory: DataFrame,
                       options: SilverOptions = SilverOptions()):
     """Upsert the feed into stored bronze, then rebuild silver from it."""
     feed_plan.sync_feed(store, feed)
-    return refresh(store, silver_fact_wide(store.read(BRONZE_TABLE), directory, options))
+    return rebuild(store, store.read(BRONZE_TABLE), directory, options)
 
 
 # Query functions: (spark, folder holding the input tables) -> DataFrame.

@@ -41,6 +41,7 @@ from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
 
 SILVER_TABLE = "silver_tickets"
+UNREADABLE_TABLE = "unreadable_supporters"
 BYTES = "bytes"
 COLLATED = "collated"
 
@@ -188,12 +189,23 @@ def refresh(store: TableStore, wide: DataFrame, table: str = SILVER_TABLE) -> Re
     return RefreshResult(True, [], path)
 
 
+def rebuild(store: TableStore, bronze: DataFrame, directory: DataFrame,
+            options: SilverOptions = SilverOptions()) -> RefreshResult:
+    """Compute the fact from all tickets and refresh the stored one with it.
+
+    Tickets whose supporter list can't be read have no fact rows. The table `unreadable_supporters`
+    names them, with the text concerned, also when the fact itself is refused.
+    """
+    store.replace(UNREADABLE_TABLE, supporters.unreadable_lists(bronze, options.repair))
+    return refresh(store, silver_fact_wide(bronze, directory, options))
+
+
 def build_and_refresh(spark: SparkSession, folder: str, options: SilverOptions,
                       label: str) -> tuple[DataFrame, RefreshResult]:
     """Compute the fact from a folder's tables, run the refresh, return the rows."""
     inputs = Inputs(spark, folder)
     store = new_store(spark, label)
-    result = refresh(store, silver_fact_wide(inputs.bronze, inputs.directory, options))
+    result = rebuild(store, inputs.bronze, inputs.directory, options)
     return spark.read.parquet(result.staged_path), result
 
 
@@ -227,7 +239,7 @@ def full_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored silver table; return what it holds afterwards."""
     inputs = Inputs(spark, folder)
     store = new_store(spark, "silver-refresh")
-    refresh(store, silver_fact_wide(inputs.bronze, inputs.directory))
+    rebuild(store, inputs.bronze, inputs.directory)
     if store.exists(SILVER_TABLE):
         return store.read(SILVER_TABLE)
     return spark.createDataFrame([], SILVER_SCHEMA)

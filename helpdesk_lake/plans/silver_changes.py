@@ -9,9 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helpdesk_lake.operators.supporters import unreadable_lists
 from helpdesk_lake.plans.bronze import SyncOptions, sync_pages
 from helpdesk_lake.plans.loads import BRONZE_TABLE, TICKETS_PER_PART, changed_parts
-from helpdesk_lake.plans.silver import SILVER_TABLE, RefreshResult, SilverOptions, check_fact, refresh, silver_fact_wide
+from helpdesk_lake.plans.silver import (
+    SILVER_TABLE,
+    UNREADABLE_TABLE,
+    RefreshResult,
+    SilverOptions,
+    check_fact,
+    rebuild,
+    silver_fact_wide,
+)
 from helpdesk_lake.schemas import BRONZE_KEY, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from helpdesk_lake.session import Inputs, ensure_checkpoint_dir, new_store
 from helpdesk_lake.sources.tables import TableStore, Version
@@ -47,11 +56,14 @@ def refresh_changed(store: TableStore, changes: TicketChanges, directory: DataFr
     """Bring the stored fact in line with the changed tickets; it then equals a full rebuild.
 
     Only the parts of the table that hold changed tickets are written. If a new row breaks a rule of the
-    fact, the stored table stays as it is. Without a stored fact, `silver.refresh` builds it.
+    fact, the stored table stays as it is. Without a stored fact, or a stored list of
+    tickets with unreadable supporters, `silver.rebuild` builds both.
     """
     stored = store.current(SILVER_TABLE)
-    if stored is None:
-        return refresh(store, silver_fact_wide(store.read(BRONZE_TABLE), directory, options))
+    if stored is None or not store.exists(UNREADABLE_TABLE):
+        return rebuild(store, store.read(BRONZE_TABLE), directory, options)
+    unreadable = store.read(UNREADABLE_TABLE).join(changes.tickets.select(BRONZE_KEY), BRONZE_KEY, "left_anti")
+    store.replace(UNREADABLE_TABLE, unreadable.unionByName(unreadable_lists(changes.rows("new"), options.repair)))
     fresh = silver_fact_wide(changes.rows("new"), directory, options).checkpoint()
     if problems := check_fact(fresh):
         return RefreshResult(False, problems)
@@ -75,7 +87,7 @@ def silver_incremental_query(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = new_store(spark, "silver-incremental")
     before = store.adopt(BRONZE_TABLE, inputs.path("bronze_tickets"))
-    refresh(store, silver_fact_wide(inputs.bronze, inputs.directory))
+    rebuild(store, inputs.bronze, inputs.directory)
     sync_pages(store, inputs.pages, SyncOptions(materialize=True))
     changes = TicketChanges(store, before, store.current(BRONZE_TABLE))
     refresh_changed(store, changes, inputs.directory)

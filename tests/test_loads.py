@@ -98,7 +98,7 @@ def test_the_report_names_what_rejects_a_run(store, landed):
 def test_changed_tickets_bring_the_fact_to_a_full_rebuild(spark, store, landed):
     people = spark.createDataFrame([(5, "Ana Reis", "TI"), (7, "Eva Luz", None)], PEOPLE)
     bronze.sync_pages(store, landed(FIRST))
-    silver.refresh(store, silver.silver_fact_wide(store.read(BRONZE_TABLE), people))
+    silver.rebuild(store, store.read(BRONZE_TABLE), people)
     for step in (SECOND, fetch(7, 3, ticket(2, "b", apoio=[])), fetch(8, 2, ticket(3, "d"))):
         before, old = store.current(BRONZE_TABLE), set(store.read(silver.SILVER_TABLE).collect())
         bronze.sync_pages(store, landed(step))
@@ -108,3 +108,20 @@ def test_changed_tickets_bring_the_fact_to_a_full_rebuild(spark, store, landed):
         assert set(store.read(silver.SILVER_TABLE).collect()) == new
         found = {(r["change"], tuple(r)[1:]) for r in silver_changes.fact_changes(changes, people).collect()}
         assert found == {("removed", tuple(r)) for r in old - new} | {("added", tuple(r)) for r in new - old}
+
+
+def test_unreadable_supporter_lists_are_stored_with_the_fact(spark, store, landed):
+    # Broken list texts, made up for the test.
+    people = spark.createDataFrame([(5, "Ana Reis", "TI")], PEOPLE)
+    bronze.sync_pages(store, landed(fetch(1, 1, ticket(1, "a", apoio="[{'pessoa'"), ticket(2, "b", apoio="no list"))))
+    silver.rebuild(store, store.read(BRONZE_TABLE), people)
+
+    def unreadable():
+        return {tuple(r) for r in store.read(silver.UNREADABLE_TABLE).collect()}
+
+    assert unreadable() == {(1, "[{'pessoa'"), (2, "no list")}
+    before = store.current(BRONZE_TABLE)
+    bronze.sync_pages(store, landed(fetch(2, 2, ticket(2, "b", apoio=[]), ticket(3, "c", apoio="]"))))
+    changes = silver_changes.TicketChanges(store, before, store.current(BRONZE_TABLE))
+    assert silver_changes.refresh_changed(store, changes, people).refreshed
+    assert unreadable() == {(1, "[{'pessoa'"), (3, "]")}
