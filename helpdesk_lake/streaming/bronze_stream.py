@@ -17,10 +17,7 @@ from helpdesk_lake.plans.bronze import SyncOptions, sync_pages
 from helpdesk_lake.plans.loads import BRONZE_TABLE
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
-from helpdesk_lake.streaming.landing import LandedBatches, run_stream
-
-#: Files that a micro-batch takes, so that bronze is updated while input is left.
-MAX_FILES = 16
+from helpdesk_lake.streaming.landing import LandedBatches, file_stream, run_stream
 
 
 class PageStreamSync:
@@ -38,12 +35,10 @@ class PageStreamSync:
 
 
 def stream_pages(spark: SparkSession, store: TableStore, folder: str, file_glob: str, base_path: str,
-                 max_files: int = MAX_FILES) -> None:
-    """Stream the files of `folder` matching `file_glob`, oldest first."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    source = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files).parquet(folder))
-    handler = PageStreamSync(store, schema, base_path)
+                 max_files: int | None = None) -> None:
+    """Stream the files of `folder` matching `file_glob`, oldest first, into bronze."""
+    source = file_stream(spark, folder, file_glob, max_files)
+    handler = PageStreamSync(store, source.schema, base_path)
     run_stream(spark, source, handler, f"{store.root}/_stream_checkpoint/pages")
 
 

@@ -16,8 +16,7 @@ from helpdesk_lake.plans.feed import sync_feed
 from helpdesk_lake.plans.loads import BRONZE_TABLE
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.sources.tables import TableStore
-from helpdesk_lake.streaming.bronze_stream import MAX_FILES
-from helpdesk_lake.streaming.landing import LandedBatches, run_stream
+from helpdesk_lake.streaming.landing import LandedBatches, file_stream, run_stream
 
 
 class FeedStreamSync:
@@ -35,12 +34,10 @@ class FeedStreamSync:
 
 
 def stream_feed(spark: SparkSession, store: TableStore, folder: str, file_glob: str,
-                base_path: str, max_files: int = MAX_FILES) -> None:
-    """Stream the files of `folder` matching `file_glob`, oldest first."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    source = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files).parquet(folder))
-    handler = FeedStreamSync(store, schema, base_path)
+                base_path: str, max_files: int | None = None) -> None:
+    """Stream the files of `folder` matching `file_glob`, oldest first, into bronze."""
+    source = file_stream(spark, folder, file_glob, max_files)
+    handler = FeedStreamSync(store, source.schema, base_path)
     run_stream(spark, source, handler, f"{store.root}/_stream_checkpoint/feed")
 
 

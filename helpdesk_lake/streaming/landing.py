@@ -11,6 +11,12 @@ from pyspark.sql import types as T
 
 from helpdesk_lake.sources.tables import TableStore
 
+#: Files that a micro-batch takes at least, so that bronze is updated while input is left.
+MIN_FILES = 16
+#: Micro-batches that waiting files are dealt to at most, unless a caller sets their size. Each one syncs its runs
+#: from all that landed for them, so a long run would be read ever more often if there were more with more files.
+MAX_BATCHES = 4
+
 
 class LandedBatches:
     """Micro-batches written under `<root>/<name>/batch=<id>`; a replayed batch overwrites itself."""
@@ -38,6 +44,15 @@ class LandedBatches:
         return landed.where(F.col("sync_id").isin(runs)).select(*self.schema.names)
 
 
+def file_stream(spark: SparkSession, folder: str, file_glob: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of `folder` matching `file_glob`, oldest first; a match may be a folder of files too."""
+    # In braces, a plain name is a pattern as well, which a stream takes for files and folders alike.
+    path = f"{folder.rstrip('/')}/{{{file_glob}}}"
+    waiting = spark.read.parquet(path)
+    max_files = max_files or max(MIN_FILES, -(-len(waiting.inputFiles()) // MAX_BATCHES))
+    return spark.readStream.schema(waiting.schema).option("maxFilesPerTrigger", max_files).parquet(path)
+
+
 def run_stream(spark: SparkSession, source: DataFrame, handler: Callable[[DataFrame, int], None],
                checkpoint: str, max_files: int | None = None) -> None:
     """Drive `handler` over all available input, then stop (restartable from `checkpoint`)."""

@@ -1,3 +1,4 @@
+import json
 import os
 import tempfile
 
@@ -5,8 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpdesk_lake.plans import bronze, feed
+from helpdesk_lake.schemas import BRONZE_SCHEMA
 from helpdesk_lake.session import Inputs, new_store
-from helpdesk_lake.streaming.bronze_stream import stream_pages
+from helpdesk_lake.streaming.bronze_stream import bronze_stream_query, stream_pages
 from helpdesk_lake.streaming.feed_stream import stream_feed
 
 
@@ -43,3 +45,25 @@ def test_feed_stream_equals_batch_upsert(spark, data_root):
     got = {tuple(r) for r in store.read(bronze.BRONZE_TABLE).collect()}
     want = {tuple(r) for r in feed.bronze_sync_from_feed_query(spark, tables).collect()}
     assert got == want
+
+
+def _tables(spark, **tables):
+    """A folder with the given tables, each kept as a folder of three files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, rows in tables.items():
+        rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _titles(table):
+    return {r["id_chamado"]: r["titulo"] for r in table.collect()}
+
+
+def test_page_stream_reads_a_table_of_several_files(spark):
+    # Made-up tickets.
+    pages = [(run * 10 + page, run, page, json.dumps({"data": [{"id": i, "titulo": f"run {run}"} for i in tickets]}))
+             for run, page, tickets in [(1, 0, [1, 2]), (1, 1, [3]), (1, 2, []), (2, 0, [2]), (2, 1, []), (3, 0, [1])]]
+    pages = spark.createDataFrame(pages, "fetch_id bigint, sync_id bigint, page int, body string").selectExpr(
+        "*", "'' AS request_query", "200 AS http_status", "timestamp'2024-01-01' AS landed_at")
+    folder = _tables(spark, ticket_pages=pages, bronze_tickets=spark.createDataFrame([], BRONZE_SCHEMA))
+    assert _titles(bronze_stream_query(spark, folder)) == {1: "run 1", 2: "run 2", 3: "run 1"}
