@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 import tempfile
@@ -9,7 +10,7 @@ from helpdesk_lake.plans import bronze, feed
 from helpdesk_lake.schemas import BRONZE_SCHEMA
 from helpdesk_lake.session import Inputs, new_store
 from helpdesk_lake.streaming.bronze_stream import bronze_stream_query, stream_pages
-from helpdesk_lake.streaming.feed_stream import stream_feed
+from helpdesk_lake.streaming.feed_stream import feed_stream_query, stream_feed
 
 
 def _split(spark, df, order, parts, prefix):
@@ -67,3 +68,14 @@ def test_page_stream_reads_a_table_of_several_files(spark):
         "*", "'' AS request_query", "200 AS http_status", "timestamp'2024-01-01' AS landed_at")
     folder = _tables(spark, ticket_pages=pages, bronze_tickets=spark.createDataFrame([], BRONZE_SCHEMA))
     assert _titles(bronze_stream_query(spark, folder)) == {1: "run 1", 2: "run 2", 3: "run 1"}
+
+
+def test_feed_stream_reads_a_table_of_several_files(spark, data_root):
+    # Made-up tickets, in the layout of the feed.
+    layout = Inputs(spark, f"{data_root}/sf0.001").feed.schema
+    records = [{"record_id": n, "sync_id": run, "page": 0, "pos": n, "received_at": dt.datetime(2024, 1, n),
+                "ticket": {"id": ticket, "titulo": f"record {n}"}}
+               for n, run, ticket in [(1, 1, "1"), (2, 1, "2"), (3, 2, "2"), (4, 3, "no number"), (5, 3, "1")]]
+    folder = _tables(spark, ticket_feed=spark.createDataFrame(records, layout),
+                     bronze_tickets=spark.createDataFrame([], BRONZE_SCHEMA))
+    assert _titles(feed_stream_query(spark, folder)) == {1: "record 1", 2: "record 3"}
