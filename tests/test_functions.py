@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from helpdesk_lake.functions import coerce_integer, parse_clock_time, utc_offset_minutes
 from helpdesk_lake.functions.labels import composite_key, decode_status
 from helpdesk_lake.functions.literals import legacy_literal_repair, literal_list, parse_json_list
+from helpdesk_lake.operators.supporters import supporter_rows
 from helpdesk_lake.plans import scans, silver_steps
 
 
@@ -101,3 +102,13 @@ def test_numbers_keep_the_way_they_are_written(spark):
                                   "id_chamado bigint, apoio string")
     assert [tuple(r)[2:] for r in silver_steps.json_path_typed(lists).orderBy("id_chamado").collect()] == [
         (8, n) for n in numbers]
+
+
+def test_supporter_lists_are_read_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "[{'pessoa': {'id': 7, 'nome': 'Ana'}}]"), (2, "[]] x"), (3, None)],
+                                 "id_chamado bigint, apoio string")
+    for distinct in (False, True):
+        people = supporter_rows(rows, distinct=distinct)
+        assert {(r["id_chamado"], r["nome_pessoa_apoio"]) for r in people.collect()} == {(1, "Ana"), (3, None)}
+        people.explain()
+        assert capsys.readouterr().out.count("parseJson(") == 1
