@@ -1,8 +1,10 @@
 """Loading runs, taking them back, and what follows from the changed tickets, on made-up tickets."""
 
 import json
+import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpdesk_lake.plans import bronze, silver, silver_changes
 from helpdesk_lake.plans.loads import BRONZE_TABLE, Loads, run_report
@@ -95,6 +97,18 @@ def test_the_report_names_what_rejects_a_run(store, landed):
     assert rows[4]["first_bad_page"] == 0 and titles(store) == STORED
 
 
+def test_a_sync_reads_every_page_once(store, landed, tmp_path):
+    @F.udf("string")
+    def noted(body):
+        (tmp_path / uuid.uuid4().hex).touch()
+        return body
+
+    pages = landed(FIRST, SECOND)
+    bronze.sync_pages(store, pages.withColumn("body", noted("body")))
+    assert titles(store) == {1: "c", 2: "b", 3: "d", 2_000_001: "far"}
+    assert len(list(tmp_path.iterdir())) == pages.count()
+
+
 def test_changed_tickets_bring_the_fact_to_a_full_rebuild(spark, store, landed):
     people = spark.createDataFrame([(5, "Ana Reis", "TI"), (7, "Eva Luz", None)], PEOPLE)
     bronze.sync_pages(store, landed(FIRST))
